@@ -14,6 +14,7 @@ import math
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import DoubleType
 
 _TINY = 1e-300
 _EPS = 1e-15
@@ -65,7 +66,7 @@ def t_two_sided_p(t: float, dof: float) -> float:
     return min(1.0, max(0.0, regularized_beta(dof / 2.0, 0.5, x)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _t_p_udf(t: pd.Series, dof: pd.Series) -> pd.Series:
     out = [None if (pd.isna(a) or pd.isna(b)) else t_two_sided_p(float(a), float(b))
            for a, b in zip(t, dof)]
