@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Month/day/year hour:minute with one- or two-digit month, day and hour.
-US_MINUTE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+US_MINUTE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # ISO-like date time with a blank or 'T' between date and time and an optional
 # fraction of seconds.
-ISO_SECOND_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?$"
+ISO_SECOND_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?\z"
 # Day-month-year with two-digit day and month.
-DMY_PATTERN = r"^(\d{2})-(\d{2})-(\d{4})$"
+DMY_PATTERN = r"^(\d{2})-(\d{2})-(\d{4})\z"
 
 
 def _col(c) -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # A plain decimal number: optional sign, digits, optional point and fraction.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 # Four groups of one to three digits joined by dots (no 0-255 bound).
-IPV4_LIKE_PATTERN = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$"
+IPV4_LIKE_PATTERN = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"
 # Integer text as stored in customer id columns.
-INTEGER_PATTERN = r"^[+-]?\d+$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
 
 
 def _col(c) -> Column:
