@@ -2,9 +2,10 @@
 
 Raw files are headerless CSV with a fixed positional layout and every field
 read as text; values are parsed later by the validation rules.  Each row is
-tagged with its file name as ``batch_id`` and the time of the load.  Null
-fields are written unquoted-empty and empty texts as ``""``, so both survive a
-round trip; leading and trailing blanks are kept.
+tagged with its file name as ``batch_id`` and the time of the load.  Text
+fields are quoted (inner quotes doubled), a null field is the unquoted
+marker ``\\N`` and an empty text is ``""``, so nulls, empty texts, commas,
+line breaks and outer blanks all survive the round trip.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ COORDINATE_SCHEMA = StructType([StructField("country", StringType()), StructFiel
                                 StructField("latitude", DoubleType()), StructField("longitude", DoubleType())])
 COUNTRY_SCHEMA = StructType([StructField("country_name", StringType())])
 
+NULL_MARKER = "\\N"
+
 CSV_OPTIONS = {
     "header": "false",
     "quote": '"',
@@ -30,13 +33,20 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
 }
 
 
+def csv_field(value) -> str:
+    """One field in the staged CSV layout."""
+    if value is None:
+        return NULL_MARKER
+    return '"' + str(value).replace('"', '""') + '"'
+
+
 def csv_reader(spark: SparkSession, schema: StructType):
     return spark.read.schema(schema).options(**CSV_OPTIONS)
 
@@ -60,3 +70,15 @@ def append_raw(df: DataFrame, table_path: str) -> DataFrame:
     df.write.mode("append").partitionBy("batch_id").parquet(table_path)
     stored = df.sparkSession.read.parquet(table_path)
     return stored.filter(F.col("batch_id").isin(batches))
+
+
+def load_reference_tables(spark: SparkSession, coordinates_path: str, countries_path: str,
+                          out: str) -> dict[str, DataFrame]:
+    """Load the country-coordinates and country-list files (no lineage) and
+    append them to the two reference tables under ``out``."""
+    coords = load_staged(spark, coordinates_path, COORDINATE_SCHEMA, lineage=False)
+    countries = load_staged(spark, countries_path, COUNTRY_SCHEMA, lineage=False)
+    coords.write.mode("append").parquet(f"{out}/coordinates")
+    countries.write.mode("append").parquet(f"{out}/country_list")
+    return {"coordinates": spark.read.parquet(f"{out}/coordinates"),
+            "country_list": spark.read.parquet(f"{out}/country_list")}
