@@ -4,7 +4,8 @@ A capture (one batch of the change feed) is applied in two steps that both
 see the same captured rows: active rows whose customer has a captured row
 differing in a tracked attribute are closed ('No'); then every captured row
 of a customer left without an active row is added as active ('Yes').  A
-comparison with a null on either side is not a difference.  Captures are
+comparison with a null on either side is not a difference, and a null
+customer_id matches nothing, as in a SQL join.  Captures are
 applied in time order, each once; every application writes a new snapshot
 folder and records the capture in a log beside it, so a rerun skips captures
 already applied.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from kestrel.operators.copies import COUNT, expand_counts
 from kestrel.sources.tables import read_table, write_table
@@ -25,31 +26,41 @@ HISTORY_COLUMNS = ["customer_id", "customer_name", "home_country", "home_city",
 TRACKED = ["customer_name", "home_country", "home_city", "account_type"]
 
 
-def differs(a_prefix: str, b_prefix: str, cols: list[str] = TRACKED):
-    """True when any column differs with both sides non-null."""
+def capture_ranges(capture: DataFrame, cols: list[str] = TRACKED) -> DataFrame:
+    """Per captured customer, the least and greatest non-null value of each
+    tracked column (``_lo_<c>``, ``_hi_<c>``): one row per customer."""
+    aggs = []
+    for c in cols:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}")]
+    return capture.groupBy(F.col("customer_id").alias("_c_customer_id")).agg(*aggs)
+
+
+def differs_from_some(cols: list[str] = TRACKED) -> Column:
+    """True when some captured row differs from this row in a tracked column,
+    both sides non-null.  The captured non-null values of a column all equal
+    the row's value exactly when their least and greatest both do, so the
+    per-customer ranges decide it without pairing rows."""
     cond = None
     for c in cols:
-        d = F.coalesce(F.col(f"{a_prefix}{c}") != F.col(f"{b_prefix}{c}"), F.lit(False))
+        lo, hi, own = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(c)
+        d = own.isNotNull() & lo.isNotNull() & ((lo != own) | (hi != own))
         cond = d if cond is None else cond | d
     return cond
 
 
 def scd2_apply(history: DataFrame, capture: DataFrame) -> DataFrame:
-    """History after applying one capture (rows and repeats kept)."""
+    """History after applying one capture (rows and repeats kept).
+
+    Identical history rows are counted once and restored at the end; the
+    capture is reduced to one row per customer before it meets the history,
+    so the join is many-to-one and no customer's rows are paired up.
+    """
     hist = history.select(*HISTORY_COLUMNS).groupBy(*HISTORY_COLUMNS).agg(F.count(F.lit(1)).alias(COUNT))
-    cap = capture.select("customer_id", *TRACKED).distinct().select(
-        *[F.col(c).alias(f"_c_{c}") for c in ["customer_id", *TRACKED]])
-    active = hist.filter(F.col("is_active") == "Yes")
-    pairs = active.join(cap, active["customer_id"] == cap["_c_customer_id"])
-    changed = (pairs.withColumn("_chg", differs("", "_c_"))
-               .groupBy(*[F.col(c).alias(f"_k_{c}") for c in HISTORY_COLUMNS])
-               .agg(F.max("_chg").alias("_closed")))
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in HISTORY_COLUMNS]
-    marked = (hist.join(changed, cond, "left")
-              .select(*HISTORY_COLUMNS, COUNT,
-                      F.coalesce(F.col("_closed"), F.lit(False)).alias("_closed")))
-    updated = marked.withColumn("is_active", F.when(F.col("_closed"), F.lit("No"))
-                                .otherwise(F.col("is_active")))
+    ranges = capture_ranges(capture)
+    marked = hist.join(ranges, hist["customer_id"] == ranges["_c_customer_id"], "left")
+    closed = (F.col("is_active") == "Yes") & F.col("_c_customer_id").isNotNull() & differs_from_some()
+    updated = marked.select(*[F.when(closed, F.lit("No")).otherwise(F.col(c)).alias(c)
+                              if c == "is_active" else F.col(c) for c in HISTORY_COLUMNS], COUNT)
     still_active = (updated.filter(F.col("is_active") == "Yes").select("customer_id").distinct())
     inserts = (capture.join(still_active, "customer_id", "left_anti")
                .withColumn("is_active", F.lit("Yes")).select(*HISTORY_COLUMNS))

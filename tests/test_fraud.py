@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from kestrel.plans import fraud
@@ -80,6 +82,7 @@ def test_burst_look_back_crosses_bucket_edges(spark):
 
 
 def _brute_force_history(history, changes):
+    # A null customer_id matches no other row, as in a SQL join.
     rows = [dict(r) for r in history]
     for at in sorted({c["captured_at"] for c in changes}):
         cap = [c for c in changes if c["captured_at"] == at]
@@ -91,11 +94,13 @@ def _brute_force_history(history, changes):
             return any(h[k] is not None and c[k] is not None and h[k] != c[k] for k in
                        ("customer_name", "home_country", "home_city", "account_type"))
         for h in rows:
-            if h["is_active"] == "Yes" and any(differs(h, c) for c in by_cust.get(h["customer_id"], [])):
+            key = h["customer_id"]
+            if (h["is_active"] == "Yes" and key is not None
+                    and any(differs(h, c) for c in by_cust.get(key, []))):
                 h["is_active"] = "No"
         active = {h["customer_id"] for h in rows if h["is_active"] == "Yes"}
         for c in cap:
-            if c["customer_id"] not in active:
+            if c["customer_id"] is None or c["customer_id"] not in active:
                 rows.append({k: c[k] for k in ("customer_id", "customer_name", "home_country",
                                                "home_city", "account_type", "account_open_date")}
                             | {"is_active": "Yes"})
@@ -115,3 +120,24 @@ def test_history_matches_brute_force_and_is_not_reapplied(spark, odd):
     assert_same_rows(got, want)
     again = spark_rows(apply_captures(history, changes, folder))
     assert_same_rows(again, want)
+
+
+def test_history_step_with_several_captured_versions(spark):
+    from kestrel.plans.history import HISTORY_COLUMNS, scd2_apply
+    schema = ("customer_id int, customer_name string, home_country string, home_city string, "
+              "account_type string, account_open_date date, is_active string")
+    opened = dt.date(2020, 1, 1)
+    # Made-up customers: several captured versions per customer, nulls on either side.
+    history = [(1, "A", None, "c", "t", opened, "Yes"), (1, "A", None, "c", "t", opened, "Yes"),
+               (2, "B", "X", "c", "t", opened, "Yes"), (3, None, "X", "c", "t", opened, "Yes"),
+               (4, "D", "X", "c", "t", opened, "No"), (None, "E", "X", "c", "t", opened, "Yes")]
+    capture = [(1, "A", "X", "c", "t", opened), (1, "A", None, "c", "t", opened),
+               (2, "B", "X", "c", "t", opened), (2, "C", "X", "c", "t", opened),
+               (3, "Z", "X", "c", None, opened), (4, "D", "X", "c", "t", opened),
+               (None, "E", "Y", "c", "t", opened)]
+    cap_schema = schema.rsplit(",", 1)[0]
+    got = spark_rows(scd2_apply(spark.createDataFrame(history, schema),
+                                spark.createDataFrame(capture, cap_schema)).select(*HISTORY_COLUMNS))
+    hist_dicts = [dict(zip(HISTORY_COLUMNS, r)) for r in history]
+    cap_dicts = [dict(zip(HISTORY_COLUMNS[:-1], r)) | {"captured_at": 0} for r in capture]
+    assert_same_rows(got, _brute_force_history(hist_dicts, cap_dicts))
