@@ -140,6 +140,26 @@ def accidents_by_hour(df: DataFrame) -> DataFrame:
             .select(F.col("hour").cast("int"), "accidents", "pct"))
 
 
+def _start_hours(df: DataFrame) -> DataFrame:
+    return with_start(df).select(F.hour("_start").alias("hour")).filter(F.col("hour").isNotNull())
+
+
+def hour_histogram(df: DataFrame, bins: int = 24) -> DataFrame:
+    """Start hours in ``bins`` equal-width bins from the least to the greatest
+    hour, with the count and the density height (count / (rows * bin width))
+    that a normalised histogram draws.  Unparsed start times are left out."""
+    hist = equal_width_histogram(_start_hours(df), "hour", bins, count_name="accidents")
+    width = F.col("upper") - F.col("lower")
+    rows = F.sum("accidents").over(Window.partitionBy())
+    return hist.withColumn("density", F.when(width > 0, F.col("accidents") / (rows * width)))
+
+
+def hour_density(df: DataFrame, points: int = 200) -> DataFrame:
+    """Gaussian kernel density of the start hour (the smooth curve drawn over
+    the hour histogram)."""
+    return gaussian_kde(_start_hours(df), "hour", points)
+
+
 def _weekday(ts) -> F.Column:
     return F.weekday(F.to_date(ts))
 
@@ -261,6 +281,14 @@ def run_accidents_by_hour(spark: SparkSession, root: str) -> DataFrame:
     return accidents_by_hour(_crashes(spark, root))
 
 
+def run_hour_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return hour_histogram(_crashes(spark, root))
+
+
+def run_hour_density(spark: SparkSession, root: str) -> DataFrame:
+    return hour_density(_crashes(spark, root))
+
+
 def run_accidents_by_weekday(spark: SparkSession, root: str) -> DataFrame:
     return accidents_by_weekday(_crashes(spark, root))
 
@@ -366,6 +394,29 @@ SELECT CAST(hour(t) AS INT) AS hour, count(*) AS accidents,
        count(*) * 100.0 / (SELECT count(*) FROM crash_reports) AS pct
 FROM (SELECT {_START} AS t FROM crash_reports) WHERE t IS NOT NULL GROUP BY 1"""
 
+_HOURS = f"SELECT CAST(hour(t) AS DOUBLE) AS v FROM (SELECT {_START} AS t FROM crash_reports) WHERE t IS NOT NULL"
+
+HOUR_HISTOGRAM_SQL = f"""
+WITH v AS ({_HOURS}),
+s AS (SELECT min(v) AS mn, max(v) AS mx, count(*) AS n FROM v),
+b AS (SELECT CASE WHEN mx = mn THEN 1 ELSE least(CAST(floor((v - mn) / (mx - mn) * 24) AS INT) + 1, 24) END
+             AS bin FROM v, s),
+c AS (SELECT bin, count(*) AS accidents FROM b GROUP BY 1),
+g AS (SELECT mn, mx, n, CAST(unnest(range(1, 25)) AS INT) AS bin FROM s)
+SELECT g.bin, mn + (g.bin - 1) * (mx - mn) / 24 AS lower, mn + g.bin * (mx - mn) / 24 AS upper,
+       coalesce(c.accidents, 0) AS accidents,
+       CASE WHEN mx > mn THEN coalesce(c.accidents, 0) / (n * (mx - mn) / 24) END AS density
+FROM g LEFT JOIN c USING (bin)"""
+
+HOUR_DENSITY_SQL = f"""
+WITH x AS (SELECT v AS x FROM ({_HOURS})),
+s AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS mn,
+             (max(x) - min(x)) / 199 AS step FROM x),
+g AS (SELECT CAST(unnest(range(1, 201)) AS INT) AS idx, * FROM s)
+SELECT idx, mn + (idx - 1) * step AS point,
+       sum(exp(-0.5 * pow((mn + (idx - 1) * step - x) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM g, x GROUP BY idx, mn, step, n, h"""
+
 ACCIDENTS_BY_WEEKDAY_SQL = f"""
 SELECT CAST(isodow(t) - 1 AS INT) AS weekday, count(*) AS accidents
 FROM (SELECT {_START} AS t FROM crash_reports) WHERE t IS NOT NULL GROUP BY 1"""

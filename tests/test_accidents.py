@@ -24,6 +24,8 @@ CASES = [
     (acc.run_city_count_density, acc.CITY_COUNT_DENSITY_SQL),
     (acc.run_parse_start_time, acc.PARSE_START_TIME_SQL),
     (acc.run_accidents_by_hour, acc.ACCIDENTS_BY_HOUR_SQL),
+    (acc.run_hour_histogram, acc.HOUR_HISTOGRAM_SQL),
+    (acc.run_hour_density, acc.HOUR_DENSITY_SQL),
     (acc.run_accidents_by_weekday, acc.ACCIDENTS_BY_WEEKDAY_SQL),
     (acc.run_weekend_by_hour, acc.WEEKEND_BY_HOUR_SQL),
     (acc.run_monday_profile, acc.MONDAY_PROFILE_SQL),
@@ -100,3 +102,27 @@ def test_exact_sample_small_table(spark):
     for n in (0, 1, 7, 100, 999, 1000):
         got = [r.id for r in exact_sample(df, n, "id", seed=3).collect()]
         assert len(got) == n == len(set(got))
+
+
+def test_hour_histogram_and_density_brute_force(spark):
+    # Made-up start times: repeated hours, a fractional second, a 'T'
+    # separator, and rows that do not parse or are null.
+    starts = (["2023-01-02 00:15:00"] * 3 + ["2023-01-02 05:00:00.250", "2023-01-03T23:59:59",
+              "2023-01-04 12:30:00", "2023-01-04 12:45:10", "2023-01-05 17:00:00",
+              "not a time", None])
+    df = spark.createDataFrame([(s,) for s in starts], "start_time string")
+    hours = np.array([0, 0, 0, 5, 23, 12, 12, 17], dtype=float)
+    counts, edges = np.histogram(hours, bins=24)
+    heights, _ = np.histogram(hours, bins=24, density=True)
+    got = sorted(acc.hour_histogram(df).collect(), key=lambda r: r.bin)
+    assert [r.accidents for r in got] == counts.tolist()
+    assert np.allclose([r.lower for r in got], edges[:-1])
+    assert np.allclose([r.upper for r in got], edges[1:])
+    assert np.allclose([r.density for r in got], heights)
+    h = hours.std(ddof=1) * len(hours) ** -0.2
+    curve = sorted(acc.hour_density(df, points=50).collect(), key=lambda r: r.idx)
+    grid = np.linspace(hours.min(), hours.max(), 50)
+    want = (np.exp(-0.5 * ((grid[:, None] - hours[None, :]) / h) ** 2).sum(axis=1)
+            / (len(hours) * h * math.sqrt(2 * math.pi)))
+    assert np.allclose([r.point for r in curve], grid)
+    assert np.allclose([r.density for r in curve], want)
