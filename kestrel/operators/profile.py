@@ -1,4 +1,5 @@
-"""Column profiles of a table: types, non-null and missing counts.
+"""Column profiles of a table: types, non-null and missing counts, and a
+first-rows preview.
 
 All counts come from one aggregate over the table (one scan, one row of
 partial counts per task); the wide result row is then unpivoted into one row
@@ -45,3 +46,12 @@ def missing_percent(df: DataFrame) -> DataFrame:
     long = counts.unpivot(["_rows"], df.columns, "column_name", "_nulls")
     return (long.filter(F.col("_nulls") > 0)
             .select("column_name", (F.col("_nulls") * 100.0 / F.col("_rows")).alias("missing_pct")))
+
+
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a table (any n rows) for a quick look.
+
+    ``limit`` stops each scan task after n rows, so the preview reads only the
+    first rows of the first files, whatever the table size.
+    """
+    return df.limit(n)

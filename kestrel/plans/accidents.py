@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kestrel.functions.dates import parse_iso_second
 from kestrel.operators.histogram import equal_width_histogram, gaussian_kde
-from kestrel.operators.profile import missing_counts, missing_percent, table_info
+from kestrel.operators.profile import missing_counts, missing_percent, preview, table_info
 from kestrel.operators.quantiles import exact_order_statistics
 from kestrel.operators.ranking import top_k
 from kestrel.operators.sampling import exact_sample
@@ -221,6 +221,10 @@ def _crashes(spark, root):
     return read_table(spark, root, "crash_reports")
 
 
+def run_crash_preview(spark: SparkSession, root: str) -> DataFrame:
+    return preview(_crashes(spark, root), 5)
+
+
 def run_crash_table_info(spark: SparkSession, root: str) -> DataFrame:
     return table_info(_crashes(spark, root))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from kestrel.functions.dates import month_diff
 from kestrel.functions.text import null_as_empty_concat
+from kestrel.operators.profile import preview
 from kestrel.sources.tables import read_table
 
 # Fixed report date of the customer and product reports.
@@ -212,11 +213,6 @@ def product_report(sales: DataFrame, products: DataFrame,
         F.when(span == 0, F.lit(0.0)).otherwise(F.try_divide(sales_d, span)).alias("avg_month_rev"))
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of a table (any n rows) for a quick look."""
-    return df.limit(n)
-
-
 def approx_customers_by_year(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per order year (HyperLogLog++, bounded memory)."""
     return (_dated(sales).groupBy(F.year("order_date").cast("int").alias("order_year"))

@@ -126,3 +126,13 @@ def test_hour_histogram_and_density_brute_force(spark):
             / (len(hours) * h * math.sqrt(2 * math.pi)))
     assert np.allclose([r.point for r in curve], grid)
     assert np.allclose([r.density for r in curve], want)
+
+
+@pytest.mark.parametrize("job,table", [(acc.run_crash_preview, "crash_reports")])
+def test_preview_rows_come_from_table(spark, odd, job, table):
+    from collections import Counter
+    from kestrel.sources.tables import read_table
+    got = Counter(tuple(r) for r in job(spark, odd).collect())
+    assert sum(got.values()) == 5
+    rows = Counter(tuple(r) for r in read_table(spark, odd, table).collect())
+    assert all(rows[r] >= c for r, c in got.items())

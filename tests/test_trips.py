@@ -62,3 +62,12 @@ def test_t_test_with_tiny_groups(spark):
                                "payment_type string, fare_amount double")
     r = trips.welch_t_test(df).first()
     assert r.n_card == 1 and r.t_stat is None and r.p_value is None
+
+
+def test_trip_preview_rows_come_from_table(spark, odd):
+    from collections import Counter
+    from kestrel.sources.tables import read_table
+    got = Counter(tuple(r) for r in trips.run_trip_preview(spark, odd).collect())
+    assert sum(got.values()) == 5
+    rows = Counter(tuple(r) for r in read_table(spark, odd, "taxi_trips").collect())
+    assert all(rows[r] >= c for r, c in got.items())
