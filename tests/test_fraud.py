@@ -141,3 +141,37 @@ def test_history_step_with_several_captured_versions(spark):
     hist_dicts = [dict(zip(HISTORY_COLUMNS, r)) for r in history]
     cap_dicts = [dict(zip(HISTORY_COLUMNS[:-1], r)) | {"captured_at": 0} for r in capture]
     assert_same_rows(got, _brute_force_history(hist_dicts, cap_dicts))
+
+
+@pytest.mark.parametrize("lookback,reach", [(1, 30), (4, 10)])
+def test_look_back_matches_brute_force_for_any_bucket(spark, lookback, reach):
+    import datetime as dt
+    import random
+    from pyspark.sql import functions as F
+    from kestrel.operators.sequences import minutes_back, with_lookback
+    # Made-up events: one hot key with most rows, ties on the same second,
+    # a null time, and a quiet key; spread over two days.
+    rnd = random.Random(7)
+    start = dt.datetime(2024, 3, 1, 0, 0)
+    rows = []
+    for i in range(400):
+        key = 1 if i % 10 else 2
+        at = start + dt.timedelta(seconds=rnd.randrange(0, 2 * 24 * 3600, 20))
+        rows.append((f"e{i:03d}", key, at))
+    rows.append(("e_dup", 1, rows[5][2]))
+    rows.append(("e_null", 1, None))
+    df = spark.createDataFrame(rows, "event_id string, k int, t timestamp")
+
+    def minute(t):
+        return int(t.replace(tzinfo=dt.timezone.utc).timestamp() // 60)
+    want = set()
+    for key in (1, 2):
+        seq = sorted((r for r in rows if r[1] == key and r[2] is not None), key=lambda r: (r[2], r[0]))
+        for i, r in enumerate(seq):
+            if i >= lookback and minute(r[2]) - minute(seq[i - lookback][2]) <= reach:
+                want.add(r[0])
+    for bucket in (None, reach + 1, 24 * 60):
+        looked = with_lookback(df, "k", "t", ["event_id"], lookback, reach, [], bucket)
+        got = {r.event_id for r in looked.filter(F.col("_prev_t").isNotNull()
+                                                 & (minutes_back() <= reach)).collect()}
+        assert got == want, bucket
