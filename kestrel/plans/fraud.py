@@ -203,6 +203,18 @@ def login_checks(df: DataFrame, countries: DataFrame) -> DataFrame:
             .withColumn("_valid", F.coalesce(valid, F.lit(False))))
 
 
+def as_login_flag_table(flags: DataFrame) -> DataFrame:
+    """Flag rows typed as the shared login flag table stores them.
+
+    The rules that start from curated logins carry a typed customer id and
+    login time; the table keeps the raw text columns, so every column but the
+    load time is stored as text.  Without this, one table would hold files of
+    two types for the same column.
+    """
+    return flags.select(*[F.col(c) if c == "load_time" else F.col(c).cast("string").alias(c)
+                          for c in LOGIN_FLAG_COLUMNS])
+
+
 def _login_flag_rows(df: DataFrame, flag: str, severity: str) -> DataFrame:
     return (df.withColumn("device_flag", F.lit(flag)).withColumn("severity", F.lit(severity))
             .select(*LOGIN_FLAG_COLUMNS))

@@ -175,3 +175,28 @@ def test_look_back_matches_brute_force_for_any_bucket(spark, lookback, reach):
         got = {r.event_id for r in looked.filter(F.col("_prev_t").isNotNull()
                                                  & (minutes_back() <= reach)).collect()}
         assert got == want, bucket
+
+
+def test_backfill_resumes_after_the_last_finished_file(spark, odd):
+    from pyspark.sql import functions as F
+    from kestrel.plans.daily import FraudTables, fraud_backfill
+    txn, logins = read_table(spark, odd, "txn_raw"), read_table(spark, odd, "login_raw")
+
+    def first_batches(df, n):
+        ids = [r.batch_id for r in df.groupBy("batch_id").agg(F.max("load_time").alias("t"))
+               .orderBy("t", "batch_id").limit(n).collect()]
+        return df.filter(F.col("batch_id").isin(ids))
+    txn, logins = first_batches(txn, 2), first_batches(logins, 2)
+    countries, coords = read_table(spark, odd, "country_list"), read_table(spark, odd, "geo_coords")
+    whole, resumed = work_path(spark, "backfill_whole"), work_path(spark, "backfill_resumed")
+    fraud_backfill(spark, txn, logins, countries, coords, whole)
+    first = fraud_backfill(spark, txn, logins, countries, coords, resumed, max_files=1)
+    assert first.count() == 1
+    log = fraud_backfill(spark, txn, logins, countries, coords, resumed)
+    assert sorted(r.run_batch for r in log.collect()) == sorted(
+        r.batch_id for r in txn.select("batch_id").union(logins.select("batch_id")).distinct().collect())
+    for table in ("curated_transactions", "transaction_flags", "known_devices", "curated_logins",
+                  "login_flags"):
+        a = spark.read.parquet(getattr(FraudTables(whole), table))
+        b = spark.read.parquet(getattr(FraudTables(resumed), table))
+        assert_same_rows(spark_rows(b), spark_rows(a.select(*b.columns)))
