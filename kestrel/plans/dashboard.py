@@ -122,6 +122,24 @@ def best_product_per_month(flat: DataFrame) -> DataFrame:
             .select("order_month", "product_name", "total_sales"))
 
 
+# Groupings of the sales totals behind the measures, and the columns they use.
+_TOTAL_SETS = {
+    "product": ("product_name",),
+    "category": ("category",),
+    "state": ("state",),
+    "year": ("order_year",),
+    "month_product": ("order_month", "product_name"),
+}
+_TOTAL_COLUMNS = ["product_name", "category", "state", "order_year", "order_month"]
+
+
+def _set_id(cols: tuple[str, ...]) -> int:
+    """``grouping_id()`` of the grouping set ``cols``: one bit per total column,
+    set when the column is rolled up, first column in the highest bit."""
+    n = len(_TOTAL_COLUMNS)
+    return sum(1 << (n - 1 - i) for i, c in enumerate(_TOTAL_COLUMNS) if c not in cols)
+
+
 def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
                        days: int = DELAY_DAYS) -> DataFrame:
     """All measures computed on the star schema, one table each under ``out``.
@@ -135,13 +153,29 @@ def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
                       "location_key", "left")
                 .join(star["junk"].select("junk_key", "ship_mode", "region"), "junk_key", "left"))
     valued = enriched.filter(F.col("sales_value").isNotNull())
-    dated = valued.filter(F.col("order_date").isNotNull())
     measures: dict[str, DataFrame] = {}
 
-    by_product = valued.groupBy("product_name").agg(F.sum("sales_value").alias("total_sales"))
-    measures["top_products"] = _ranked(by_product, "product_name", "total_sales", k)
-
-    by_cat = valued.groupBy("category").agg(F.sum("sales_value").alias("total_sales"))
+    # One scan and one shuffle give the sales totals of every grouping the
+    # measures need; the result is small (about products x 13 rows) and is
+    # stored once, so the measures below read it instead of the fact table.
+    sums = write_table(
+        valued.withColumn("order_year", F.year("order_date").cast("int"))
+        .withColumn("order_month", F.month("order_date").cast("int"))
+        .groupingSets([[*cols] for cols in _TOTAL_SETS.values()], *_TOTAL_COLUMNS)
+        .agg(F.sum("sales_value").alias("total_sales"), F.grouping_id().alias("_set")),
+        f"{out}/_sales_totals")
+
+    def totals(name: str) -> DataFrame:
+        cols = _TOTAL_SETS[name]
+        picked = sums.filter(F.col("_set") == _set_id(cols))
+        for c in cols:
+            if c in ("order_year", "order_month"):
+                picked = picked.filter(F.col(c).isNotNull())
+        return picked.select(*cols, "total_sales")
+
+    measures["top_products"] = _ranked(totals("product"), "product_name", "total_sales", k)
+
+    by_cat = totals("category")
     measures["category_share"] = by_cat.withColumn(
         "share_pct", F.try_divide(F.col("total_sales") * 100.0,
                                   F.sum("total_sales").over(Window.partitionBy())))
@@ -153,15 +187,14 @@ def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
                                                 .alias("recency_class"))
                                    .agg(F.count(F.lit(1)).alias("customers")))
 
-    yearly = dated.groupBy(F.year("order_date").cast("int").alias("order_year")).agg(
-        F.sum("sales_value").alias("total_sales"))
+    yearly = totals("year")
     prev = F.lag("total_sales").over(Window.orderBy("order_year"))
     measures["sales_growth"] = (yearly.withColumn("previous_sales", prev).withColumn(
         "growth_pct", F.when(F.col("previous_sales") != 0,
                              (F.col("total_sales") - F.col("previous_sales")) * 100.0
                              / F.col("previous_sales"))))
 
-    by_state = valued.groupBy("state").agg(F.sum("sales_value").alias("total_sales"))
+    by_state = totals("state")
     measures["top_states"] = _ranked(by_state, "state", "total_sales", k)
 
     delayed = enriched.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
@@ -179,8 +212,7 @@ def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
                  .agg(F.count(F.lit(1)).alias("delayed")))
     measures["delays_by_postal_code"] = _ranked(by_postal, "postal_code", "delayed", k)
 
-    monthly = (dated.groupBy(F.month("order_date").cast("int").alias("order_month"), "product_name")
-               .agg(F.sum("sales_value").alias("total_sales")))
+    monthly = totals("month_product")
     w = Window.partitionBy("order_month").orderBy(F.col("total_sales").desc_nulls_last(),
                                                   F.col("product_name").asc_nulls_first())
     measures["best_product_per_month"] = (monthly.withColumn("_rn", F.row_number().over(w))
