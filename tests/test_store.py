@@ -18,6 +18,7 @@ CASES = [
     (star.run_location_dimension, star.LOCATION_DIMENSION_SQL),
     (star.run_junk_dimension, star.JUNK_DIMENSION_SQL),
     (star.run_clean_sales_amount, star.CLEAN_SALES_AMOUNT_SQL),
+    (star.run_rows_without_sales, star.ROWS_WITHOUT_SALES_SQL),
     (star.run_order_date_range, star.ORDER_DATE_RANGE_SQL),
     (star.run_date_dimension, star.DATE_DIMENSION_SQL),
     (star.run_build_star_schema, star.BUILD_STAR_SCHEMA_SQL),
