@@ -44,17 +44,16 @@ def _bit_places(shingle: Column) -> list[Column]:
     return [F.shiftrightunsigned(shingle, shift).bitwiseAND(F.lit(63)).cast("int") for shift in (0, 6)]
 
 
-def _bitmap(shingles: DataFrame) -> DataFrame:
-    """One row: an array of 65,536 longs, whatever the benchmark's size, in
-    which each shingle sets two bits of one long."""
+def _bitmap(shingles: DataFrame) -> Column:
+    """A constant array of 65,536 longs, whatever the benchmark's size, in which
+    each shingle sets two bits of one long."""
     one = F.lit(1).cast("long")
     mask = [F.call_function("shiftleft", one, p) for p in _bit_places(F.col("shingle"))]
-    cells = shingles.groupBy(_cell(F.col("shingle")).alias("cell")).agg(
-        F.bit_or(mask[0].bitwiseOR(mask[1])).alias("bits"))
-    every = shingles.sparkSession.range(_BITMAP_WORDS).select(F.col("id").cast("int").alias("cell"))
-    return (every.join(cells, "cell", "left")
-            .agg(F.array_sort(F.collect_list(F.struct("cell", F.coalesce("bits", F.lit(0)).alias("bits")))).alias("c"))
-            .select(F.transform("c", lambda c: c["bits"]).alias("bitmap")))
+    cells = [0] * _BITMAP_WORDS
+    for row in shingles.groupBy(_cell(F.col("shingle")).alias("cell")).agg(
+            F.bit_or(mask[0].bitwiseOR(mask[1])).alias("bits")).collect():
+        cells[row["cell"]] = row["bits"]
+    return F.split(F.lit(" ".join(map(str, cells))), " ").cast("array<long>")
 
 
 def _fingerprint(words: Column) -> Column:
@@ -89,9 +88,9 @@ def benchmark_index(benchmark: DataFrame) -> DataFrame:
 def _marked_windows(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
     """Item-sized windows of the documents that begin where a run of benchmark
     shingles begins and hold enough of them."""
-    bitmap = _bitmap(items.select(F.explode("shingles").alias("shingle"))).scalar()
-    sizes = items.agg(F.sort_array(F.collect_set("n_words"))).scalar()
-    longest = items.agg(F.coalesce(F.max("n_words"), F.lit(0))).scalar()
+    bitmap = _bitmap(items.select(F.explode("shingles").alias("shingle")))
+    lengths = [row["n_words"] for row in items.select("n_words").distinct().orderBy("n_words").collect()]
+    sizes, longest = F.lit(lengths).cast("array<int>"), max(lengths, default=0)
 
     def known(bits: Column, shingle: Column) -> Column:
         return bind(shingle, lambda s: bind(F.get(bits, _cell(s)), lambda cell: (

@@ -149,6 +149,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score",
     return docs.withColumn(column, probability("text"))
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
+    """``docs`` without the documents that a model learnt from ``labels`` calls toxic."""
+    columns = docs.columns
+    scored = score_toxicity(docs, train_toxicity(docs, labels), "toxic_score")
+    return scored.where(F.col("toxic_score") < toxic_from).select(columns)
+
+
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from the labelled documents that are
     not held out: ``doc_id``, ``held_out``, ``score``, ``predicted``."""
