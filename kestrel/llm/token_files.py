@@ -164,9 +164,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
      .select(F.col("part").cast("string")).write.text(path))
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """The documents of token files: ``doc_id``, ``start`` (ids of all documents
-    before it), ``n_tokens`` and the ids as little-endian uint32 ``ids``."""
+    before it), ``n_tokens``, the ids as little-endian uint32 ``ids`` (null unless
+    ``with_ids``) and their checksum ``ids_crc32``."""
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part, content in zip(batch["part"], batch["content"]):
@@ -178,9 +179,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     docs, sizes, ids = unpack_chunk(content[a:b - 1])
                     ends = np.cumsum(sizes)
                     raw = memoryview(ids.astype("<u4").tobytes())
+                    own = [raw[4 * (e - s):4 * e] for s, e in zip(sizes.tolist(), ends.tolist())]
                     yield pd.DataFrame({
                         "doc_id": pd.array(docs, "Int64"), "part": part, "start": before + ends - sizes,
-                        "n_tokens": sizes, "ids": [bytes(raw[4 * (e - s):4 * e]) for s, e in zip(sizes, ends)]})
+                        "n_tokens": sizes, "ids": [bytes(x) for x in own] if with_ids else None,
+                        "ids_crc32": [zlib.crc32(x) for x in own]})
                     before += int(ends[-1])
 
     number = lambda back: F.conv(F.hex(F.substring("content", back, 8)), 16, 10).cast("long")
@@ -189,17 +192,16 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     begins = files.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("begin"))
     return (files.select("part", "content")
-            .mapInPandas(documents, "doc_id long, part long, start long, n_tokens long, ids binary")
+            .mapInPandas(documents, "doc_id long, part long, start long, n_tokens long, ids binary, ids_crc32 long")
             .join(F.broadcast(begins), "part")
-            .select("doc_id", (F.col("start") + F.col("begin")).alias("start"), "n_tokens", "ids"))
+            .select("doc_id", (F.col("start") + F.col("begin")).alias("start"), "n_tokens", "ids", "ids_crc32"))
 
 
 def encode_corpus(docs: DataFrame, vocabulary: str, path: str) -> DataFrame:
     """Write token files for ``docs`` and read back ``doc_id``, ``start``,
     ``n_tokens`` and the ids' checksum ``ids_crc32`` of every document."""
     write_token_files(docs, vocabulary, path)
-    return read_token_files(docs.sparkSession, path).select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(docs.sparkSession, path, with_ids=False).drop("ids")
 
 
 def run_token_files(spark: SparkSession, root: str) -> DataFrame:

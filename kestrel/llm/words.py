@@ -10,7 +10,7 @@ import regex
 
 # Texts are tokenized in runs of this many characters: the longer the run, the
 # more of its words repeat and are tokenized once.
-RUN_CHARS = 6_000_000
+RUN_CHARS = 12_000_000
 # Characters with the Unicode property White_Space.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
@@ -55,6 +55,10 @@ def distinct_words(texts: list[str], specials: list[str]) -> tuple[np.ndarray, l
     split = regex.compile("(" + "|".join(map(regex.escape, specials)) + ")").split if specials else None
     words, per_piece = [], []
     for piece in distinct:
+        if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
+            words.append(piece)
+            per_piece.append(1)
+            continue
         if split and any(s in piece for s in specials):
             own = [w for i, part in enumerate(split(piece)) for w in ([part] if i % 2 else _WORD.findall(part))]
         else:
