@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 COUNT = "_n"
 FIRST = "_first"
+_COPIES_AT_ONCE = 10_000
 
 
 def count_copies(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
@@ -41,21 +42,14 @@ def count_copies(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataF
 
 
 def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
-    """Repeat each row ``count_col`` times (rows with 0 vanish) and drop the count."""
-    positive = df.filter(F.col(count_col) > 0)
-    return (positive
-            .withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col(count_col))))
-            .drop("_rep", count_col))
-
-
-def first_copies(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """Only copy 1 of every key (one row per key)."""
-    counted = count_copies(df, keys, order_cols)
-    return counted.filter(F.col(FIRST)).drop(COUNT, FIRST)
-
-
-def later_copies(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """Copies 2..n of every key, one output row per copy."""
-    counted = count_copies(df, keys, order_cols)
-    extra = F.col(COUNT) - F.when(F.col(FIRST), 1).otherwise(0)
-    return expand_counts(counted.withColumn("_extra", extra).drop(COUNT, FIRST), "_extra")
+    """Repeat each row ``count_col`` times (rows with 0 vanish) and drop the count.
+
+    The repetition goes in two levels, so a row that occurs very often never
+    makes one array as long as its count."""
+    full = F.lit(_COPIES_AT_ONCE)
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / full))
+    return (df.filter(F.col(count_col) > 0)
+            .withColumn("_chunk", F.explode(chunks))
+            .withColumn("_rep", F.explode(F.sequence(
+                F.lit(1).cast("long"), F.least(full, F.col(count_col) - F.col("_chunk") * full))))
+            .drop("_chunk", "_rep", count_col))

@@ -140,24 +140,28 @@ def _set_id(cols: tuple[str, ...]) -> int:
     return sum(1 << (n - 1 - i) for i, c in enumerate(_TOTAL_COLUMNS) if c not in cols)
 
 
-def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
-                       days: int = DELAY_DAYS) -> DataFrame:
-    """All measures computed on the star schema, one table each under ``out``.
+def measured_lines(flat: DataFrame) -> DataFrame:
+    """The extract's lines with the columns that the measures use, cleaned as in
+    the dimensions but with their nulls and the postal code as text, so that a
+    line without a dimension key still counts."""
+    return flat.select(
+        "customer_id", parse_dmy("order_date").alias("order_date"), parse_dmy("ship_date").alias("ship_date"),
+        strip_quotes("product_name").alias("product_name"), "category", F.trim("state").alias("state"),
+        F.trim("postal_code").alias("postal_code"), "ship_mode", "region",
+        after_last_comma_number("sales").alias("sales_value"))
+
+
+def dashboard_measures(lines: DataFrame, out: str, k: int = 10, days: int = DELAY_DAYS) -> DataFrame:
+    """All measures of the ``measured_lines``, one table each under ``out``.
 
     Returns an index with the measure name, its path and its number of rows.
     """
-    fact = star["fact"]
-    enriched = (fact.join(star["product"].select("product_key", "category", "product_name"),
-                          "product_key", "left")
-                .join(star["location"].select("location_key", "state", "postal_code"),
-                      "location_key", "left")
-                .join(star["junk"].select("junk_key", "ship_mode", "region"), "junk_key", "left"))
-    valued = enriched.filter(F.col("sales_value").isNotNull())
+    valued = lines.filter(F.col("sales_value").isNotNull())
     measures: dict[str, DataFrame] = {}
 
     # One scan and one shuffle give the sales totals of every grouping the
     # measures need; the result is small (about products x 13 rows) and is
-    # stored once, so the measures below read it instead of the fact table.
+    # stored once, so the measures below read it instead of the lines.
     sums = write_table(
         valued.withColumn("order_year", F.year("order_date").cast("int"))
         .withColumn("order_month", F.month("order_date").cast("int"))
@@ -180,8 +184,8 @@ def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
         "share_pct", F.try_divide(F.col("total_sales") * 100.0,
                                   F.sum("total_sales").over(Window.partitionBy())))
 
-    as_of = fact.agg(F.max("order_date")).scalar()
-    last = fact.filter(F.col("order_date").isNotNull()).groupBy("customer_id").agg(
+    as_of = lines.agg(F.max("order_date")).scalar()
+    last = lines.filter(F.col("order_date").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("_last"))
     measures["recency_classes"] = (last.groupBy(recency_class(month_diff(F.col("_last"), as_of))
                                                 .alias("recency_class"))
@@ -197,7 +201,7 @@ def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
     by_state = totals("state")
     measures["top_states"] = _ranked(by_state, "state", "total_sales", k)
 
-    delayed = enriched.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
+    delayed = lines.filter(F.col("order_date").isNotNull() & F.col("ship_date").isNotNull()
                               & (F.datediff("ship_date", "order_date") > days))
     pairs = F.array(
         F.struct(F.lit("ship_mode").alias("dimension"), F.col("ship_mode").alias("value")),
@@ -223,8 +227,7 @@ def dashboard_measures(star: dict[str, DataFrame], out: str, k: int = 10,
         path = f"{out}/{name}"
         stored = write_table(df, path)
         index.append((name, path, stored.count()))
-    spark = fact.sparkSession
-    return spark.createDataFrame(index, "measure string, path string, rows bigint")
+    return lines.sparkSession.createDataFrame(index, "measure string, path string, rows bigint")
 
 
 # ---------------------------------------------------------------- entry points
@@ -267,8 +270,9 @@ def run_best_product_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def run_store_dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "dashboard")
-    star = build_star_schema(_flat(spark, root), f"{out}/star")
-    return dashboard_measures(star, f"{out}/measures")
+    flat = _flat(spark, root)
+    build_star_schema(flat, f"{out}/star")
+    return dashboard_measures(measured_lines(flat), f"{out}/measures")
 
 
 # ------------------------------------------------ reference SQL of each measure

@@ -22,11 +22,11 @@ from kestrel.functions.geo import EARTH_RADIUS_KM, haversine_km
 from kestrel.functions.text import IPV4_LIKE_PATTERN, as_integer, rounded_amount
 from kestrel.operators.batches import latest_batch
 from kestrel.operators.copies import COUNT, FIRST, count_copies, expand_counts
-from kestrel.operators.merge import insert_only_merge, read_existing, rows_to_insert
+from kestrel.operators.merge import insert_only_merge, rows_to_insert
 from kestrel.operators.sequences import minutes_back, with_lookback
 from kestrel.session import work_path
 from kestrel.sources.staged import LOGIN_FIELDS, TRANSACTION_FIELDS
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_or_empty, read_table
 
 # Allowed transaction types, channels and login statuses.
 TXN_TYPES = ["ATM", "POS", "ONLINE", "TRANSFER"]
@@ -220,24 +220,27 @@ def _login_flag_rows(df: DataFrame, flag: str, severity: str) -> DataFrame:
             .select(*LOGIN_FLAG_COLUMNS))
 
 
-def valid_login_copies(batch: DataFrame, countries: DataFrame) -> DataFrame:
+def valid_login_copies(batch: DataFrame, countries: DataFrame,
+                       keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Distinct valid rows with copy counts (copies numbered among valid rows)."""
     valid = login_checks(batch.select(*RAW_LOGIN_COLUMNS), countries).filter("_valid")
-    return count_copies(valid.select(*RAW_LOGIN_COLUMNS), ["event_id"], LOGIN_ORDER)
+    return count_copies(valid.select(*RAW_LOGIN_COLUMNS), list(keys), LOGIN_ORDER)
 
 
-def curated_logins(batch: DataFrame, countries: DataFrame) -> DataFrame:
+def curated_logins(batch: DataFrame, countries: DataFrame,
+                   keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Copy 1 of each valid event with integer customer id and parsed time."""
-    first = valid_login_copies(batch, countries).filter(F.col(FIRST))
+    first = valid_login_copies(batch, countries, keys).filter(F.col(FIRST))
     typed = first.withColumn("_cid", as_integer("customer_id")).filter(F.col("_cid").isNotNull())
     return typed.select("event_id", F.col("_cid").alias("customer_id"),
                         parse_us_minute("login_time").alias("login_time"), "login_status",
                         "ip_address", "device_id", "country", "load_time", "batch_id")
 
 
-def duplicate_logins(batch: DataFrame, countries: DataFrame) -> DataFrame:
+def duplicate_logins(batch: DataFrame, countries: DataFrame,
+                     keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
     """Copies 2..n of valid events, flagged 'Duplicate_Entry'."""
-    counted = valid_login_copies(batch, countries)
+    counted = valid_login_copies(batch, countries, keys)
     extra = counted.withColumn("_extra", F.col(COUNT) - F.when(F.col(FIRST), 1).otherwise(0))
     extra = extra.withColumn("login_status", F.when(F.col("login_status") == "OK", "SUCCESS")
                              .otherwise(F.col("login_status")))
@@ -268,22 +271,32 @@ def new_known_devices(batch: DataFrame, known: DataFrame) -> DataFrame:
     return first_devices(batch).join(known.select("customer_id"), "customer_id", "left_anti")
 
 
+def successful_logins(batch: DataFrame, keys: tuple[str, ...] = ("event_id",)) -> DataFrame:
+    """Copy 1 of the events whose copy 1 is a successful login of a customer."""
+    counted = count_copies(batch.select(*RAW_LOGIN_COLUMNS), list(keys), LOGIN_ORDER)
+    return counted.filter(F.col(FIRST) & (F.col("login_status") == "SUCCESS")
+                          & F.col("customer_id").isNotNull()).select(*RAW_LOGIN_COLUMNS)
+
+
+def as_unknown_devices(logins: DataFrame) -> DataFrame:
+    """Flag rows for logins from devices that are not known."""
+    return _login_flag_rows(logins, "Device Unknown", "Medium")
+
+
 def unknown_device_logins(batch: DataFrame, known: DataFrame) -> DataFrame:
     """Successful first-copy logins from a (customer, device) pair not known."""
-    counted = count_copies(batch.select(*RAW_LOGIN_COLUMNS), ["event_id"], LOGIN_ORDER)
-    success = counted.filter(F.col(FIRST) & (F.col("login_status") == "SUCCESS")
-                             & F.col("customer_id").isNotNull())
+    success = successful_logins(batch)
     pairs = known.select(F.col("customer_id").alias("_kc"), F.col("device_id").alias("_kd"))
     cond = (success["customer_id"] == pairs["_kc"]) & (success["device_id"] == pairs["_kd"])
-    unknown = success.join(pairs, cond, "left_anti")
-    return _login_flag_rows(unknown.select(*RAW_LOGIN_COLUMNS), "Device Unknown", "Medium")
+    return as_unknown_devices(success.join(pairs, cond, "left_anti"))
 
 
-def failed_login_bursts(curated: DataFrame, burst: int = 5, minutes: int = 10) -> DataFrame:
+def failed_login_bursts(curated: DataFrame, burst: int = 5, minutes: int = 10,
+                        keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Curated FAILED logins whose (burst-1)-th earlier failure of the same
     customer lies at most ``minutes`` minute boundaries back."""
     failed = curated.filter(F.col("login_status") == "FAILED")
-    looked = with_lookback(failed, "customer_id", "login_time", ["event_id"], burst - 1, minutes, [])
+    looked = with_lookback(failed, list(keys), "login_time", ["event_id"], burst - 1, minutes, [])
     hit = looked.filter(F.col("_prev_login_time").isNotNull() & (minutes_back() <= minutes))
     return (hit.withColumn("device_flag", F.lit("Flagged for consecutive failed logins"))
             .withColumn("severity", F.lit("High")).select(*LOGIN_FLAG_COLUMNS))
@@ -298,7 +311,8 @@ def country_points(coords: DataFrame) -> DataFrame:
 
 
 def impossible_travel(batch: DataFrame, coords: DataFrame, minutes: int = 30,
-                      km: float = 100.0, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+                      km: float = 100.0, radius_km: float = EARTH_RADIUS_KM,
+                      keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Successful logins within ``minutes`` of the customer's previous
     successful login from a country more than ``km`` away."""
     success = (batch.select(*RAW_LOGIN_COLUMNS).filter(F.col("login_status") == "SUCCESS")
@@ -306,7 +320,7 @@ def impossible_travel(batch: DataFrame, coords: DataFrame, minutes: int = 30,
     pts = country_points(coords)
     located = success.join(pts, success["country"] == pts["_pc"], "left").drop("_pc")
     tie = ["event_id", *LOGIN_ORDER]
-    looked = with_lookback(located, "customer_id", "_ts", tie, 1, minutes, ["_lat", "_lng"])
+    looked = with_lookback(located, list(keys), "_ts", tie, 1, minutes, ["_lat", "_lng"])
     dist = haversine_km("_prev__lat", "_prev__lng", "_lat", "_lng", radius_km)
     hit = looked.filter(F.col("_prev__ts").isNotNull() & (minutes_back() <= minutes)
                         & F.col("_lat").isNotNull() & F.col("_lng").isNotNull()
@@ -372,7 +386,7 @@ KNOWN_DEVICE_SCHEMA = "customer_id string, device_id string"
 
 def run_first_known_devices(spark: SparkSession, root: str) -> DataFrame:
     path = work_path(spark, "known_devices")
-    known = read_existing(spark, path, spark.createDataFrame([], KNOWN_DEVICE_SCHEMA).schema)
+    known = read_or_empty(spark, path, spark.createDataFrame([], KNOWN_DEVICE_SCHEMA).schema)
     new = new_known_devices(latest_batch(_raw_logins(spark, root)), known)
     return insert_only_merge(new, path, ["customer_id"])
 

@@ -6,23 +6,21 @@ differing in a tracked attribute are closed ('No'); then every captured row
 of a customer left without an active row is added as active ('Yes').  A
 comparison with a null on either side is not a difference, and a null
 customer_id matches nothing, as in a SQL join.  Captures are
-applied in time order, each once; every application writes a new snapshot
-folder and records the capture in a log beside it, so a rerun skips captures
-already applied.
+applied in time order, each once.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.operators.copies import COUNT, expand_counts
-from kestrel.sources.tables import read_table, write_table
+from kestrel.sources.tables import read_or_empty, write_table
 
 HISTORY_COLUMNS = ["customer_id", "customer_name", "home_country", "home_city", "account_type",
                    "account_open_date", "is_active"]
+COMMIT_SCHEMA = "number bigint, captured_us bigint, path string"
 TRACKED = ["customer_name", "home_country", "home_city", "account_type"]
 
 
@@ -68,36 +66,24 @@ def scd2_apply(history: DataFrame, capture: DataFrame) -> DataFrame:
     return kept.unionByName(inserts)
 
 
-def _applied(spark: SparkSession, log_path: str) -> set:
-    try:
-        return {r[0] for r in spark.read.parquet(log_path).select("captured_us").collect()}
-    except AnalysisException:
-        return set()
-
-
 def apply_captures(history: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Apply every capture of ``changes`` in captured_at order, each once.
 
-    Snapshots are written as ``folder/snapshot_<n>``; ``folder/applied`` logs
-    the captures done.  Returns the latest snapshot.
+    Every application writes a snapshot into a folder of its own and then one
+    record in ``folder/commits`` with the capture and the snapshot's path.  The
+    last record names the current snapshot.  A run that stops before the record
+    is written has changed nothing; one that stops after it has finished the
+    capture.  Returns the current snapshot.
     """
     spark = history.sparkSession
-    log_path = f"{folder}/applied"
-    done = _applied(spark, log_path)
+    commits = f"{folder}/commits"
+    done = read_or_empty(spark, commits, COMMIT_SCHEMA).orderBy("number").collect()
+    current = spark.read.parquet(done[-1]["path"]) if done else history
+    applied = {record["captured_us"] for record in done}
     captures = sorted(r[0] for r in changes.select(F.unix_micros("captured_at")).distinct().collect())
-    current = history
-    try:
-        snaps = spark.read.parquet(f"{folder}/current").collect()
-        if snaps:
-            current = spark.read.parquet(snaps[0]["path"])
-    except AnalysisException:
-        pass
-    for n, at in enumerate(captures):
-        if at in done:
-            continue
+    for number, at in enumerate((c for c in captures if c not in applied), len(done)):
         capture = changes.filter(F.unix_micros("captured_at") == F.lit(at))
-        path = f"{folder}/snapshot_{n:05d}"
+        path = f"{folder}/snapshot_{uuid.uuid4().hex}"
         current = write_table(scd2_apply(current, capture), path)
-        spark.createDataFrame([(path,)], "path string").write.mode("overwrite").parquet(f"{folder}/current")
-        spark.createDataFrame([(at,)], "captured_us bigint").write.mode("append").parquet(log_path)
+        spark.createDataFrame([(number, at, path)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(commits)
     return current.select(*HISTORY_COLUMNS)

@@ -101,6 +101,7 @@ def category_share(sales: DataFrame, products: DataFrame) -> DataFrame:
     pct = F.round(F.try_divide(F.col("total_sales") * 100, F.col("overall_sales")).cast("double"), 2)
     return (per_cat.withColumn("overall_sales", overall)
             .withColumn("percen_num", pct)
+            .withColumn("overall_sales", F.col("overall_sales").cast("decimal(28,2)"))
             .withColumn("percen", F.concat(F.format_number("percen_num", 2), F.lit("%")))
             .withColumn("percen", F.regexp_replace("percen", ",", "")))
 

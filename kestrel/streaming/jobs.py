@@ -36,10 +36,10 @@ def file_stream(spark: SparkSession, landing: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, timeout_s: int = 3600) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    run_available(query, timeout_s)
+    run_available(query)
 
 
 def _bucket(ts_col: str) -> F.Column:

@@ -9,9 +9,10 @@ partition filter on ``mb``.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from kestrel.sources.tables import read_or_empty
 
 
 def write_microbatch(df: DataFrame, path: str, mb_id: int) -> DataFrame:
@@ -23,10 +24,7 @@ def write_microbatch(df: DataFrame, path: str, mb_id: int) -> DataFrame:
 
 def read_all(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All rows of the table with their ``mb`` column (empty if none yet)."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema).withColumn("mb", F.lit(None).cast("int"))
+    return read_or_empty(spark, path, StructType([*schema.fields, StructField("mb", IntegerType())]))
 
 
 def read_before(spark: SparkSession, path: str, schema: StructType, mb_id: int) -> DataFrame:
@@ -34,11 +32,8 @@ def read_before(spark: SparkSession, path: str, schema: StructType, mb_id: int)
     return read_all(spark, path, schema).filter(F.col("mb") < mb_id)
 
 
-def run_available(query, timeout_s: int = 3600) -> None:
+def run_available(query) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("stream did not finish in time")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

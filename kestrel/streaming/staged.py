@@ -37,10 +37,10 @@ def start_staged_load(spark: SparkSession, landing: str, schema: StructType, che
 
 
 def load_new_files(spark: SparkSession, landing: str, schema: StructType, checkpoint: str,
-                   target: str, timeout_s: int = 3600) -> None:
+                   target: str) -> None:
     """Load every file of ``landing`` not loaded before, then stop."""
     query = start_staged_load(spark, landing, schema, checkpoint, target)
-    query.awaitTermination(timeout_s)
+    query.awaitTermination()
     if query.isActive:
         query.stop()
         raise TimeoutError("staged load did not finish in time")

@@ -171,32 +171,80 @@ def test_look_back_matches_brute_force_for_any_bucket(spark, lookback, reach):
             if i >= lookback and minute(r[2]) - minute(seq[i - lookback][2]) <= reach:
                 want.add(r[0])
     for bucket in (None, reach + 1, 24 * 60):
-        looked = with_lookback(df, "k", "t", ["event_id"], lookback, reach, [], bucket)
+        looked = with_lookback(df, ["k"], "t", ["event_id"], lookback, reach, [], bucket)
         got = {r.event_id for r in looked.filter(F.col("_prev_t").isNotNull()
                                                  & (minutes_back() <= reach)).collect()}
         assert got == want, bucket
 
 
-def test_backfill_resumes_after_the_last_finished_file(spark, odd):
+def _few_files(spark, odd, n):
     from pyspark.sql import functions as F
-    from kestrel.plans.daily import FraudTables, fraud_backfill
-    txn, logins = read_table(spark, odd, "txn_raw"), read_table(spark, odd, "login_raw")
 
-    def first_batches(df, n):
+    def first(df):
         ids = [r.batch_id for r in df.groupBy("batch_id").agg(F.max("load_time").alias("t"))
                .orderBy("t", "batch_id").limit(n).collect()]
         return df.filter(F.col("batch_id").isin(ids))
-    txn, logins = first_batches(txn, 2), first_batches(logins, 2)
-    countries, coords = read_table(spark, odd, "country_list"), read_table(spark, odd, "geo_coords")
-    whole, resumed = work_path(spark, "backfill_whole"), work_path(spark, "backfill_resumed")
-    fraud_backfill(spark, txn, logins, countries, coords, whole)
-    first = fraud_backfill(spark, txn, logins, countries, coords, resumed, max_files=1)
-    assert first.count() == 1
-    log = fraud_backfill(spark, txn, logins, countries, coords, resumed)
-    assert sorted(r.run_batch for r in log.collect()) == sorted(
-        r.batch_id for r in txn.select("batch_id").union(logins.select("batch_id")).distinct().collect())
-    for table in ("curated_transactions", "transaction_flags", "known_devices", "curated_logins",
-                  "login_flags"):
-        a = spark.read.parquet(getattr(FraudTables(whole), table))
-        b = spark.read.parquet(getattr(FraudTables(resumed), table))
-        assert_same_rows(spark_rows(b), spark_rows(a.select(*b.columns)))
+    return (first(read_table(spark, odd, "txn_raw")), first(read_table(spark, odd, "login_raw")),
+            read_table(spark, odd, "country_list"), read_table(spark, odd, "geo_coords"))
+
+
+def test_files_together_give_the_tables_of_files_one_by_one(spark, odd, monkeypatch):
+    from kestrel.plans import daily
+    tables = _few_files(spark, odd, 2)
+    together, single = work_path(spark, "together"), work_path(spark, "single")
+    assert daily.process_files(*tables, together).count() == 4
+    real, steps = daily._merge_first, []
+
+    def fails_once(*args):
+        steps.append(args)
+        if len(steps) == 5:
+            raise RuntimeError("stopped")
+        return real(*args)
+    monkeypatch.setattr(daily, "_merge_first", fails_once)
+    with pytest.raises(RuntimeError):
+        daily.process_files(*tables, single, files_at_once=1)
+    log = daily.process_files(*tables, single, files_at_once=1)
+    assert sorted(r.mb for r in log.collect()) == [0, 1, 2, 3]
+    for table in ("curated_transactions", "transaction_flags", "known_devices", "curated_logins", "login_flags"):
+        a, b = (spark.read.parquet(getattr(daily.FraudTables(root), table)).drop("mb", "place")
+                for root in (together, single))
+        assert a.count() > 0
+        assert_same_rows(spark_rows(b.select(*a.columns)), spark_rows(a))
+
+
+def test_login_flag_counts_match_the_single_rules(spark, odd):
+    """Every file through the rules for one file, with the devices known so far."""
+    from collections import Counter
+    from kestrel.plans import daily
+    _, logins, countries, coords = _few_files(spark, odd, 3)
+    known = spark.createDataFrame([], fraud.KNOWN_DEVICE_SCHEMA)
+    expected = Counter()
+    for file in daily.files_in_order(logins).orderBy("place").collect():
+        batch = logins.filter(logins["batch_id"] == file.batch_id)
+        known = spark.createDataFrame(known.unionByName(fraud.new_known_devices(batch, known)).collect(), known.schema)
+        for flags in (fraud.duplicate_logins(batch, countries), fraud.invalid_logins(batch, countries),
+                      fraud.failed_login_bursts(fraud.curated_logins(batch, countries)),
+                      fraud.unknown_device_logins(batch, known), fraud.impossible_travel(batch, coords)):
+            expected.update((r.batch_id, r.device_flag, r.severity) for r in flags.collect())
+    found = daily.login_flag_counts(logins, countries, coords).collect()
+    assert {(r.batch_id, r.flag, r.severity): r["rows"] for r in found} == dict(expected)
+
+
+@pytest.mark.parametrize("stop_at", ["before", "after"])
+def test_stopped_history_run_applies_no_capture_twice(spark, odd, monkeypatch, stop_at):
+    from kestrel.plans import history as h
+    start, changes = read_table(spark, odd, "account_history"), read_table(spark, odd, "account_changes")
+    whole = spark_rows(h.apply_captures(start, changes, work_path(spark, "history")))
+    folder, real, calls = work_path(spark, "stopped"), h.scd2_apply, []
+
+    def stops(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return real(*args)
+    monkeypatch.setattr(h, "scd2_apply" if stop_at == "after" else "write_table",
+                        stops if stop_at == "after" else lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        h.apply_captures(start, changes, folder)
+    monkeypatch.undo()
+    assert_same_rows(spark_rows(h.apply_captures(start, changes, folder)), whole)

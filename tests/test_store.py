@@ -63,45 +63,15 @@ def test_dashboard_measures_publish_every_table(spark, sf001):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_dashboard_totals_match_pandas_on_the_star(spark, request, which):
-    from kestrel.plans.star import build_star_schema
-    from kestrel.session import work_path
-    from kestrel.sources.tables import read_table
+def test_dashboard_tables_equal_the_single_measures(spark, request, which):
     root = request.getfixturevalue(which)
-    out = work_path(spark, "dashboard_check")
-    star_tables = build_star_schema(read_table(spark, root, "store_flat"), f"{out}/star")
-    index = {r.measure: r.path for r in
-             dashboard.dashboard_measures(star_tables, f"{out}/measures").collect()}
-    fact = star_tables["fact"].toPandas()
-    prod = star_tables["product"].toPandas()[["product_key", "category", "product_name"]]
-    loc = star_tables["location"].toPandas()[["location_key", "state"]]
-    df = (fact.merge(prod, on="product_key", how="left")
-          .merge(loc, on="location_key", how="left"))
-    df = df[df["sales_value"].notna()]
-
-    def key(x):
-        return None if isinstance(x, float) and x != x else x
-
-    def sums(frame, cols):
-        return [(*map(key, k), v) if isinstance(k, tuple) else (key(k), v) for k, v in
-                frame.groupby(cols, dropna=False)["sales_value"].sum().items()]
-
-    def stored(name, cols):
-        return spark_rows(spark.read.parquet(index[name]).select(*cols))
-    assert_same_rows(stored("category_share", ["category", "total_sales"]), sums(df, "category"))
-    dated = df[df["order_date"].notna()].assign(
-        order_year=lambda d: d["order_date"].map(lambda x: x.year),
-        order_month=lambda d: d["order_date"].map(lambda x: x.month))
-    assert_same_rows(stored("sales_growth", ["order_year", "total_sales"]), sums(dated, "order_year"))
-    by_product = sums(df, "product_name")
-    top = sorted(by_product, key=lambda r: (-r[1], r[0] is not None, r[0] or ""))[:10]
-    assert_same_rows(stored("top_products", ["product_name", "total_sales"]), top)
-    by_state = sums(df, "state")
-    top_states = sorted(by_state, key=lambda r: (-r[1], r[0] is not None, r[0] or ""))[:10]
-    assert_same_rows(stored("top_states", ["state", "total_sales"]), top_states)
-    monthly = sums(dated, ["order_month", "product_name"])
-    best = {}
-    for month, name, total in sorted(monthly, key=lambda r: (r[0], -r[2], r[1] is not None, r[1] or "")):
-        best.setdefault(month, (month, name, total))
-    assert_same_rows(stored("best_product_per_month", ["order_month", "product_name", "total_sales"]),
-                     list(best.values()))
+    index = {r.measure: r.path for r in dashboard.run_store_dashboard_measures(spark, root).collect()}
+    single = {"top_products": dashboard.run_top_products_by_sales, "category_share": dashboard.run_store_category_share,
+              "recency_classes": dashboard.run_recency_classes, "sales_growth": dashboard.run_sales_growth,
+              "top_states": dashboard.run_top_states_by_sales, "delays_by_dimension": dashboard.run_delays_by_dimension,
+              "delays_by_postal_code": dashboard.run_delays_by_postal_code,
+              "best_product_per_month": dashboard.run_best_product_per_month}
+    assert set(index) == set(single)
+    for name, run in single.items():
+        expected = run(spark, root)
+        assert_same_rows(spark_rows(spark.read.parquet(index[name]).select(*expected.columns)), spark_rows(expected))
