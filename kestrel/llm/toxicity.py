@@ -22,6 +22,7 @@ from kestrel.sources.tables import read_table
 TOXIC_FROM = 0.3
 MAX_TRAINING_ROWS = 20_000
 HASH_BITS = 20
+_LEAST_SHARE = 1e-3
 _WORD = re.compile(r"\w+")
 
 
@@ -61,7 +62,7 @@ def fit_ftrl(examples: list[np.ndarray], labels: np.ndarray, bits: int = HASH_BI
              epochs: int = 4) -> ToxicityModel:
     """FTRL-proximal logistic regression; an example is its set of features."""
     z, n = np.zeros(2 ** bits), np.zeros(2 ** bits)
-    share = min(max(float(labels.mean()) if len(labels) else 0.0, 1e-3), 1 - 1e-3)
+    share = min(max(float(labels.mean()) if len(labels) else 0.0, _LEAST_SHARE), 1 - _LEAST_SHARE)
     bias, bias_n = float(np.log(share / (1 - share))), 0.0
 
     def weights(zs, ns):
@@ -90,7 +91,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     At most about ``max_rows`` labelled documents are used, an even choice by
     a hash of the id.  One task makes the updates, which build on each other.
     Null labels are left out; a document labelled both ways counts as toxic.
-    Without any label the model is empty and scores every text the same.
+    Without any label the model is empty and takes every text for harmless.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
@@ -121,7 +122,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAIN
     rows = (texts.mapInPandas(features, "doc_id long, toxic int, features array<long>")
             .repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
             .mapInPandas(fit, "feature long, weight double").toPandas().sort_values("feature"))
-    bias = float(rows["weight"].iloc[0]) if len(rows) else 0.0
+    bias = float(rows["weight"].iloc[0]) if len(rows) else float(np.log(_LEAST_SHARE / (1 - _LEAST_SHARE)))
     return ToxicityModel(rows["feature"].to_numpy()[1:], rows["weight"].to_numpy()[1:], bias)
 
 
