@@ -10,7 +10,7 @@ import regex
 
 # Texts are tokenized in runs of this many characters: the longer the run, the
 # more of its words repeat and are tokenized once.
-RUN_CHARS = 12_000_000
+RUN_CHARS = 8_000_000
 # Characters with the Unicode property White_Space.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
