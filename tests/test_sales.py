@@ -61,3 +61,8 @@ def test_month_boundaries_counted(spark):
     df = spark.createDataFrame([(dt.date(2024, 1, 31), dt.date(2024, 2, 1)),
                                 (dt.date(2023, 12, 1), dt.date(2024, 11, 30))], "a date, b date")
     assert [r[0] for r in df.select(month_diff("a", "b")).collect()] == [1, 11]
+
+
+def test_category_share_column_types(spark, sf001):
+    types = dict(sales.run_category_share(spark, sf001).dtypes)
+    assert types["total_sales"] == types["overall_sales"] == "decimal(28,2)"
