@@ -22,7 +22,7 @@ from kestrel.functions.geo import EARTH_RADIUS_KM, haversine_km
 from kestrel.functions.text import IPV4_LIKE_PATTERN, as_integer, rounded_amount
 from kestrel.operators.batches import latest_batch
 from kestrel.operators.copies import COUNT, FIRST, count_copies, expand_counts
-from kestrel.operators.merge import insert_only_merge, rows_to_insert
+from kestrel.operators.merge import insert_only_merge
 from kestrel.operators.sequences import minutes_back, with_lookback
 from kestrel.session import work_path
 from kestrel.sources.staged import LOGIN_FIELDS, TRANSACTION_FIELDS
