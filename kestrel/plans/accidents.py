@@ -13,20 +13,30 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from kestrel.functions.dates import parse_iso_second
 from kestrel.operators.histogram import equal_width_histogram, gaussian_kde
+from kestrel.operators.keys import dense_key
 from kestrel.operators.profile import missing_counts, missing_percent, preview, table_info
 from kestrel.operators.quantiles import exact_order_statistics
 from kestrel.operators.ranking import top_k
 from kestrel.operators.sampling import exact_sample
-from kestrel.sources.tables import read_table
+from kestrel.sources.headed import load_headed
+from kestrel.sources.tables import read_table, write_table
 
 # Numeric columns of the accident table that are summarised.
 NUMERIC_COLUMNS = ["severity", "start_lat", "start_lng", "end_lat", "end_lng", "distance_mi",
                    "wind_chill_f", "precipitation_in", "visibility_mi"]
 QUARTILES = [0.25, 0.5, 0.75]
 
+CRASH_SCHEMA = StructType([StructField(name, kind()) for name, kind in {
+    "id": StringType, "source": StringType, "severity": LongType, "start_time": StringType, "end_time": StringType,
+    "start_lat": DoubleType, "start_lng": DoubleType, "end_lat": DoubleType, "end_lng": DoubleType,
+    "distance_mi": DoubleType, "city": StringType, "state": StringType, "zipcode": StringType,
+    "wind_chill_f": DoubleType, "precipitation_in": DoubleType, "weather_condition": StringType,
+    "visibility_mi": DoubleType}.items()])
+
 
 def _long_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
@@ -62,6 +72,13 @@ def approx_quantiles(df: DataFrame, columns: list[str] = NUMERIC_COLUMNS,
                                                 for i, n in enumerate(["p25", "p50", "p75"])])
 
 
+def load_crash_files(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Accident reports of all CSV files at ``path``, written as a typed table.
+
+    Their texts may hold line breaks."""
+    return write_table(load_headed(spark, path, CRASH_SCHEMA, multi_line=True), table_path)
+
+
 def distinct_cities(df: DataFrame) -> DataFrame:
     return df.select("city").distinct()
 
@@ -105,6 +122,22 @@ def city_count_bands(df: DataFrame, threshold: int = 1000) -> DataFrame:
     return wide.unpivot([], ["at_least_1000", "below_1000", "exactly_1"], "band", "cities")
 
 
+def cities_in_count_bands(df: DataFrame, threshold: int = 1000) -> DataFrame:
+    """The cities of each band of ``city_count_bands``, numbered in order: busy
+    cities from most to fewest accidents, the others from fewest to most."""
+    n = F.col("accidents")
+    listed = city_counts(df).select(
+        "city", F.explode(F.array_compact(F.array(
+            F.when(n >= threshold, F.struct(F.lit("at_least_1000").alias("band"), (-n).alias("_rank"))),
+            F.when(n < threshold, F.struct(F.lit("below_1000").alias("band"), n.alias("_rank"))),
+            F.when(n == 1, F.struct(F.lit("exactly_1").alias("band"), n.alias("_rank")))))).alias("_in"))
+    numbered = dense_key(listed.select("_in.*", "city"), ["band", "_rank", "city"], "_number")
+    starts = numbered.groupBy("band").agg(F.min("_number").alias("_start"))
+    return numbered.join(starts, "band").select(
+        "band", (F.col("_number") - F.col("_start") + 1).cast("long").alias("position"), "city",
+        F.abs("_rank").alias("accidents"))
+
+
 def city_count_histogram(df: DataFrame, bins: int = 20) -> DataFrame:
     """Histogram of accidents per city on a linear and a log10 scale."""
     x = F.col("accidents").cast("double")
@@ -269,6 +302,10 @@ def run_city_count_bands(spark: SparkSession, root: str) -> DataFrame:
     return city_count_bands(_crashes(spark, root))
 
 
+def run_cities_in_count_bands(spark: SparkSession, root: str) -> DataFrame:
+    return cities_in_count_bands(_crashes(spark, root))
+
+
 def run_city_count_histogram(spark: SparkSession, root: str) -> DataFrame:
     return city_count_histogram(_crashes(spark, root))
 
@@ -369,6 +406,12 @@ SELECT 'at_least_1000' AS band, count(*) FILTER (WHERE n >= 1000) AS cities FROM
 UNION ALL SELECT 'below_1000', count(*) FILTER (WHERE n < 1000) FROM ({_CITY_COUNTS})
 UNION ALL SELECT 'exactly_1', count(*) FILTER (WHERE n = 1) FROM ({_CITY_COUNTS})"""
 
+CITIES_IN_COUNT_BANDS_SQL = f"""
+SELECT 'at_least_1000' AS band, row_number() OVER (ORDER BY n DESC, city) AS position, city, n AS accidents
+FROM ({_CITY_COUNTS}) WHERE n >= 1000
+UNION ALL SELECT 'below_1000', row_number() OVER (ORDER BY n, city), city, n FROM ({_CITY_COUNTS}) WHERE n < 1000
+UNION ALL SELECT 'exactly_1', row_number() OVER (ORDER BY n, city), city, n FROM ({_CITY_COUNTS}) WHERE n = 1"""
+
 CITY_COUNT_HISTOGRAM_SQL = f"""
 WITH v AS (SELECT 'linear' AS scale, CAST(n AS DOUBLE) AS v FROM ({_CITY_COUNTS})
            UNION ALL SELECT 'log', log10(n) FROM ({_CITY_COUNTS})),

@@ -4,8 +4,9 @@ Each rule works on the latest loaded batch (file) of a raw table.  Copies of
 a transaction id or login event id are numbered with ``count_copies``: rules
 are evaluated once per distinct row, and the number of output rows per
 distinct row is restored at the end, so heavy exact repeats never sit in one
-task.  Reference lists (valid countries, one point per country) are small,
-counted, and broadcast only when under a row bound.  Per-customer sequence
+task.  Reference lists (valid countries, one point per country) are joined
+without a hint: adaptive execution broadcasts them if their measured size is
+below Spark's threshold.  Per-customer sequence
 rules (failed-login bursts, impossible travel) use the time-bucketed
 look-back of ``operators.sequences``.
 
@@ -35,30 +36,25 @@ LOGIN_STATUSES = ["SUCCESS", "FAILED"]
 # Amounts from this value up are unusual; valid amounts lie in 1..MAX_VALID_AMOUNT.
 UNUSUAL_AMOUNT = 50000
 MAX_VALID_AMOUNT = 49999
-# Broadcast a reference list only below this many rows.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 TXN_ORDER = TRANSACTION_FIELDS[1:]
 LOGIN_ORDER = LOGIN_FIELDS[1:]
 RAW_TXN_COLUMNS = TRANSACTION_FIELDS + ["load_time", "batch_id"]
 RAW_LOGIN_COLUMNS = LOGIN_FIELDS + ["load_time", "batch_id"]
+BURST_FLAG = "Flagged for consecutive failed logins"
+TRAVEL_FLAG = "IMPOSSIBLE_TRAVEL"
+DEVICE_FLAG = "Device Unknown"
 LOGIN_FLAG_COLUMNS = ["event_id", "customer_id", "login_time", "login_status", "ip_address",
                       "device_id", "country", "load_time", "device_flag", "severity", "batch_id"]
 TXN_FLAG_COLUMNS = TRANSACTION_FIELDS + ["load_time", "flag", "severity", "batch_id"]
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``limit`` rows (counted)."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 # ------------------------------------------------------------- country tests
 
 def listed_countries(countries: DataFrame) -> DataFrame:
     """Distinct non-null valid country names, as ``_listed``."""
-    names = countries.filter(F.col("country_name").isNotNull()).select(
+    return countries.filter(F.col("country_name").isNotNull()).select(
         F.col("country_name").alias("_listed")).distinct()
-    return bounded_broadcast(names)
 
 
 def with_country_listed(df: DataFrame, countries: DataFrame) -> DataFrame:
@@ -280,7 +276,7 @@ def successful_logins(batch: DataFrame, keys: tuple[str, ...] = ("event_id",)) -
 
 def as_unknown_devices(logins: DataFrame) -> DataFrame:
     """Flag rows for logins from devices that are not known."""
-    return _login_flag_rows(logins, "Device Unknown", "Medium")
+    return _login_flag_rows(logins, DEVICE_FLAG, "Medium")
 
 
 def unknown_device_logins(batch: DataFrame, known: DataFrame) -> DataFrame:
@@ -298,16 +294,30 @@ def failed_login_bursts(curated: DataFrame, burst: int = 5, minutes: int = 10,
     failed = curated.filter(F.col("login_status") == "FAILED")
     looked = with_lookback(failed, list(keys), "login_time", ["event_id"], burst - 1, minutes, [])
     hit = looked.filter(F.col("_prev_login_time").isNotNull() & (minutes_back() <= minutes))
-    return (hit.withColumn("device_flag", F.lit("Flagged for consecutive failed logins"))
+    return (hit.withColumn("device_flag", F.lit(BURST_FLAG))
             .withColumn("severity", F.lit("High")).select(*LOGIN_FLAG_COLUMNS))
 
 
 def country_points(coords: DataFrame) -> DataFrame:
     """One point per country: its row with the least city."""
     pts = coords.groupBy("country").agg(F.min(F.struct("city", "latitude", "longitude")).alias("_p"))
-    return bounded_broadcast(pts.select(F.col("country").alias("_pc"),
-                                        F.col("_p.latitude").alias("_lat"),
-                                        F.col("_p.longitude").alias("_lng")))
+    return pts.select(F.col("country").alias("_pc"), F.col("_p.latitude").alias("_lat"),
+                      F.col("_p.longitude").alias("_lng"))
+
+
+def far_from_previous(logins: DataFrame, time_col: str, tie: list[str], coords: DataFrame, minutes: int = 30,
+                      km: float = 100.0, radius_km: float = EARTH_RADIUS_KM,
+                      keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Logins within ``minutes`` of the customer's previous one, in the order of
+    ``time_col`` and ``tie``, from a country more than ``km`` away."""
+    pts = country_points(coords)
+    located = logins.join(pts, logins["country"] == pts["_pc"], "left").drop("_pc")
+    looked = with_lookback(located, list(keys), time_col, tie, 1, minutes, ["_lat", "_lng"])
+    dist = haversine_km("_prev__lat", "_prev__lng", "_lat", "_lng", radius_km)
+    return looked.filter(F.col(f"_prev_{time_col}").isNotNull() & (minutes_back() <= minutes)
+                         & F.col("_lat").isNotNull() & F.col("_lng").isNotNull()
+                         & F.col("_prev__lat").isNotNull() & F.col("_prev__lng").isNotNull()
+                         & (dist > km))
 
 
 def impossible_travel(batch: DataFrame, coords: DataFrame, minutes: int = 30,
@@ -317,16 +327,8 @@ def impossible_travel(batch: DataFrame, coords: DataFrame, minutes: int = 30,
     successful login from a country more than ``km`` away."""
     success = (batch.select(*RAW_LOGIN_COLUMNS).filter(F.col("login_status") == "SUCCESS")
                .withColumn("_ts", parse_us_minute("login_time")))
-    pts = country_points(coords)
-    located = success.join(pts, success["country"] == pts["_pc"], "left").drop("_pc")
-    tie = ["event_id", *LOGIN_ORDER]
-    looked = with_lookback(located, list(keys), "_ts", tie, 1, minutes, ["_lat", "_lng"])
-    dist = haversine_km("_prev__lat", "_prev__lng", "_lat", "_lng", radius_km)
-    hit = looked.filter(F.col("_prev__ts").isNotNull() & (minutes_back() <= minutes)
-                        & F.col("_lat").isNotNull() & F.col("_lng").isNotNull()
-                        & F.col("_prev__lat").isNotNull() & F.col("_prev__lng").isNotNull()
-                        & (dist > km))
-    return _login_flag_rows(hit.select(*RAW_LOGIN_COLUMNS), "IMPOSSIBLE_TRAVEL", "High")
+    hit = far_from_previous(success, "_ts", ["event_id", *LOGIN_ORDER], coords, minutes, km, radius_km, keys)
+    return _login_flag_rows(hit.select(*RAW_LOGIN_COLUMNS), TRAVEL_FLAG, "High")
 
 
 # ------------------------------------------------------------- entry points
@@ -424,11 +426,11 @@ def run_scd2_customer_history(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------ reference SQL of each rule
 
 _TXN_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in TXN_ORDER)
-_LOGIN_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in LOGIN_ORDER)
+LOGIN_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in LOGIN_ORDER)
 _LISTED = "(SELECT country_name FROM country_list WHERE country_name IS NOT NULL)"
 
 
-def _ts_sql(c: str) -> str:
+def timestamp_sql(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}') "
             f"THEN try_strptime({c}, '%m/%d/%Y %H:%M') END")
 
@@ -442,10 +444,10 @@ _AMOUNT = ("CASE WHEN regexp_full_match(trim(amount), '[+-]?(\\d+(\\.\\d*)?|\\.\
            "THEN round(TRY_CAST(trim(amount) AS DECIMAL(38,9))) END")
 
 
-def _txn_numbered(source: str, partition: str = "txn_id") -> str:
+def numbered_transactions_sql(source: str, partition: str = "txn_id") -> str:
     return f"""
   SELECT *, row_number() OVER (PARTITION BY {partition} ORDER BY {_TXN_ORDER_SQL}) AS rn,
-         {_ts_sql('txn_time')} AS ts, {_AMOUNT} AS v
+         {timestamp_sql('txn_time')} AS ts, {_AMOUNT} AS v
   FROM ({source})"""
 
 
@@ -469,45 +471,45 @@ _TXN_SEVERITY = """
             WHEN 'INVALID_CITY' THEN 'MEDIUM' WHEN 'INVALID_COUNTRY' THEN 'HIGH'
             WHEN 'INVALID_CHANNEL' THEN 'LOW' WHEN 'DUPLICATE_RECORD' THEN 'LOW' END"""
 
-_TXN_VALID = f"""
+TXN_VALID_SQL = f"""
   rn = 1 AND customer_id IS NOT NULL AND ts IS NOT NULL
   AND txn_type IN ('ATM', 'POS', 'ONLINE', 'TRANSFER') AND v BETWEEN 1 AND 49999
   AND merchant_name IS NOT NULL AND city IS NOT NULL AND device_id IS NOT NULL
   AND country IN {_LISTED} AND channel IN ('ATM', 'CARD', 'ONLINE', 'MOBILE')"""
 
 _RAW_TXN = ", ".join(RAW_TXN_COLUMNS)
-_TXN_FLAGGED = f"SELECT *, {_TXN_FLAG_CASE} AS flag FROM ({_txn_numbered(_latest('txn_raw'))})"
+_TXN_FLAGGED = f"SELECT *, {_TXN_FLAG_CASE} AS flag FROM ({numbered_transactions_sql(_latest('txn_raw'))})"
 
 LATEST_TRANSACTION_BATCH_SQL = _latest("txn_raw")
 
 CURATE_TRANSACTIONS_SQL = f"""
 SELECT txn_id, customer_id, ts AS txn_time, txn_type, amount, merchant_name, city, country,
        device_id, channel, load_time, batch_id
-FROM ({_txn_numbered(_latest('txn_raw'))}) WHERE {_TXN_VALID}"""
+FROM ({numbered_transactions_sql(_latest('txn_raw'))}) WHERE {TXN_VALID_SQL}"""
 
 FLAG_TRANSACTIONS_SQL = f"""
 SELECT {", ".join(TRANSACTION_FIELDS)}, load_time, flag, {_TXN_SEVERITY} AS severity, batch_id
 FROM ({_TXN_FLAGGED}) WHERE flag IS NOT NULL"""
 
 UNCLASSIFIED_TRANSACTIONS_SQL = f"""
-SELECT {_RAW_TXN} FROM ({_TXN_FLAGGED}) WHERE flag IS NULL AND NOT coalesce({_TXN_VALID}, false)"""
+SELECT {_RAW_TXN} FROM ({_TXN_FLAGGED}) WHERE flag IS NULL AND NOT coalesce({TXN_VALID_SQL}, false)"""
 
 TRANSACTION_FLAG_COUNTS_SQL = f"""
 SELECT batch_id, flag, {_TXN_SEVERITY} AS severity, count(*) AS rows
-FROM (SELECT *, {_TXN_FLAG_CASE} AS flag FROM ({_txn_numbered('SELECT * FROM txn_raw', 'batch_id, txn_id')}))
+FROM (SELECT *, {_TXN_FLAG_CASE} AS flag FROM ({numbered_transactions_sql('SELECT * FROM txn_raw', 'batch_id, txn_id')}))
 WHERE flag IS NOT NULL GROUP BY 1, 2, 3"""
 
-_LOGIN_VALID = f"""
-  customer_id IS NOT NULL AND {_ts_sql('login_time')} IS NOT NULL
+LOGIN_VALID_SQL = f"""
+  customer_id IS NOT NULL AND {timestamp_sql('login_time')} IS NOT NULL
   AND coalesce(regexp_full_match(ip_address, '\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}'), false)
   AND device_id IS NOT NULL AND country IN {_LISTED} AND login_status IN ('SUCCESS', 'FAILED')"""
 
 _LOGIN_VALID_NUMBERED = f"""
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {_LOGIN_ORDER_SQL}) AS rn
-  FROM ({_latest('login_raw')}) WHERE {_LOGIN_VALID}"""
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {LOGIN_ORDER_SQL}) AS rn
+  FROM ({_latest('login_raw')}) WHERE {LOGIN_VALID_SQL}"""
 
 CURATE_LOGINS_SQL = f"""
-SELECT event_id, TRY_CAST(customer_id AS INT) AS customer_id, {_ts_sql('login_time')} AS login_time,
+SELECT event_id, TRY_CAST(customer_id AS INT) AS customer_id, {timestamp_sql('login_time')} AS login_time,
        login_status, ip_address, device_id, country, load_time, batch_id
 FROM ({_LOGIN_VALID_NUMBERED})
 WHERE rn = 1 AND regexp_full_match(customer_id, '[+-]?\\d+') AND TRY_CAST(customer_id AS INT) IS NOT NULL"""
@@ -525,7 +527,7 @@ SELECT event_id, customer_id, login_time, login_status, ip_address, device_id, c
        batch_id
 FROM (SELECT *, CASE
         WHEN customer_id IS NULL THEN 'Invalid_customer'
-        WHEN {_ts_sql('login_time')} IS NULL THEN 'Invalid_date'
+        WHEN {timestamp_sql('login_time')} IS NULL THEN 'Invalid_date'
         WHEN ip_address IS NULL OR NOT regexp_full_match(ip_address,
              '\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}') THEN 'Invalid_IP'
         WHEN device_id IS NULL THEN 'Invalid_deviceID'
@@ -536,43 +538,43 @@ WHERE flag IS NOT NULL"""
 
 FIRST_KNOWN_DEVICES_SQL = f"""
 SELECT customer_id, device_id FROM (
-  SELECT customer_id, device_id, min({_ts_sql('login_time')}) AS first_seen FROM ({_latest('login_raw')})
-  WHERE device_id IS NOT NULL AND customer_id IS NOT NULL AND {_ts_sql('login_time')} IS NOT NULL
+  SELECT customer_id, device_id, min({timestamp_sql('login_time')}) AS first_seen FROM ({_latest('login_raw')})
+  WHERE device_id IS NOT NULL AND customer_id IS NOT NULL AND {timestamp_sql('login_time')} IS NOT NULL
   GROUP BY 1, 2)
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY first_seen, device_id) = 1"""
 
 UNKNOWN_DEVICE_LOGINS_SQL = f"""
 WITH k AS ({FIRST_KNOWN_DEVICES_SQL}),
-b AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {_LOGIN_ORDER_SQL}) AS rn
+b AS (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {LOGIN_ORDER_SQL}) AS rn
       FROM ({_latest('login_raw')}))
 SELECT event_id, customer_id, login_time, login_status, ip_address, device_id, country, load_time,
        'Device Unknown' AS device_flag, 'Medium' AS severity, batch_id
 FROM b WHERE rn = 1 AND login_status = 'SUCCESS' AND customer_id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM k WHERE k.customer_id = b.customer_id AND k.device_id = b.device_id)"""
 
-_MINUTES = "((epoch(date_trunc('minute', {b})) - epoch(date_trunc('minute', {a}))) / 60)"
+MINUTES_SQL = "((epoch(date_trunc('minute', {b})) - epoch(date_trunc('minute', {a}))) / 60)"
 
 FAILED_LOGIN_BURST_SQL = f"""
 SELECT event_id, customer_id, login_time, login_status, ip_address, device_id, country, load_time,
        'Flagged for consecutive failed logins' AS device_flag, 'High' AS severity, batch_id
 FROM (SELECT *, lag(login_time, 4) OVER (PARTITION BY customer_id ORDER BY login_time, event_id) AS p4
       FROM ({CURATE_LOGINS_SQL}) WHERE login_status = 'FAILED')
-WHERE p4 IS NOT NULL AND {_MINUTES.format(a='p4', b='login_time')} <= 10"""
+WHERE p4 IS NOT NULL AND {MINUTES_SQL.format(a='p4', b='login_time')} <= 10"""
 
 IMPOSSIBLE_TRAVEL_SQL = f"""
 WITH pts AS (SELECT country AS pc, first(latitude ORDER BY city) AS lat,
                     first(longitude ORDER BY city) AS lng
              FROM geo_coords GROUP BY country),
-s AS (SELECT l.*, {_ts_sql('l.login_time')} AS ts, pts.lat, pts.lng
+s AS (SELECT l.*, {timestamp_sql('l.login_time')} AS ts, pts.lat, pts.lng
       FROM ({_latest('login_raw')}) l LEFT JOIN pts ON l.country = pts.pc
       WHERE l.login_status = 'SUCCESS'),
 w AS (SELECT *, lag(ts) OVER o AS pts_, lag(lat) OVER o AS plat, lag(lng) OVER o AS plng FROM s
       WINDOW o AS (PARTITION BY customer_id ORDER BY ts NULLS LAST, event_id NULLS FIRST,
-                   {_LOGIN_ORDER_SQL}))
+                   {LOGIN_ORDER_SQL}))
 SELECT event_id, customer_id, login_time, login_status, ip_address, device_id, country, load_time,
        'IMPOSSIBLE_TRAVEL' AS device_flag, 'High' AS severity, batch_id
 FROM w
-WHERE ts IS NOT NULL AND pts_ IS NOT NULL AND {_MINUTES.format(a='pts_', b='ts')} <= 30
+WHERE ts IS NOT NULL AND pts_ IS NOT NULL AND {MINUTES_SQL.format(a='pts_', b='ts')} <= 30
   AND lat IS NOT NULL AND lng IS NOT NULL AND plat IS NOT NULL AND plng IS NOT NULL
   AND 2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(lat - plat) / 2), 2)
         + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lng - plng) / 2), 2)))) > 100"""

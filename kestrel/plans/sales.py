@@ -220,6 +220,39 @@ def approx_customers_by_year(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("customer_key", rsd).cast("double").alias("customers")))
 
 
+def customer_retention(sales: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many customers order again in later months."""
+    active = (_dated(sales).filter(F.col("customer_key").isNotNull())
+              .select("customer_key", F.trunc("order_date", "month").alias("_month")).distinct())
+    started = active.withColumn("cohort_month", F.min("_month").over(Window.partitionBy("customer_key")))
+    counts = (started.groupBy("cohort_month", month_diff("cohort_month", "_month").cast("int").alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("customers")))
+    # Every customer of a cohort ordered in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "customers",
+        (100 * F.col("customers") / F.col("cohort_size")).alias("retention_pct"))
+
+
+def products_bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """All pairs of products with an order in common, and how strongly they go together."""
+    lines = sales.select("order_number", "product_key").na.drop().distinct()
+    first = lines.select("order_number", F.col("product_key").alias("product_a"))
+    second = lines.select("order_number", F.col("product_key").alias("product_b"))
+    pairs = (first.join(second, "order_number").filter("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both")))
+    held = lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_held"))
+    named = held.join(products.select("product_key", "product_name"), "product_key", "left")
+    for side in "ab":
+        pairs = pairs.join(named.select(F.col("product_key").alias(f"product_{side}"), F.col("_held").alias(f"_{side}"),
+                                        F.col("product_name").alias(f"name_{side}")), f"product_{side}")
+    total = lines.select("order_number").distinct().count()
+    both = F.col("orders_both")
+    return pairs.select("product_a", "product_b", "name_a", "name_b", "orders_both",
+                        (both / F.col("_a")).alias("share_a"), (both / F.col("_b")).alias("share_b"),
+                        (both.cast("double") * total / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _fact(spark, root):
@@ -282,6 +315,14 @@ def run_approx_customers_by_year(spark: SparkSession, root: str) -> DataFrame:
     return approx_customers_by_year(_fact(spark, root))
 
 
+def run_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customer_retention(_fact(spark, root))
+
+
+def run_products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return products_bought_together(_fact(spark, root), read_table(spark, root, "product_dim"))
+
+
 # ------------------------------------------------- reference SQL of each report
 # Plain SQL statements of the same reports over tables named like the inputs;
 # the test suite runs them on an independent engine and compares results.
@@ -411,3 +452,23 @@ SELECT pk AS product_key, product_name, category, subcategory, cost, last_order,
        CASE WHEN span = 0 THEN 0.0 ELSE CAST(total_sales AS DOUBLE) / span END AS avg_month_rev
 FROM (SELECT *, (year(last_order) - year(first_order)) * 12
                 + month(last_order) - month(first_order) AS span FROM g)"""
+
+CUSTOMER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM order_fact WHERE order_date IS NOT NULL),
+c AS (SELECT customer_key, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INT) AS months_since, cohort_size,
+       count(*) AS customers, 100.0 * count(*) / cohort_size AS retention_pct
+FROM m JOIN c USING (customer_key) JOIN s USING (cohort_month) GROUP BY 1, 2, 3"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_number, product_key FROM order_fact),
+n AS (SELECT product_key, count(*) AS held FROM l GROUP BY 1),
+p AS (SELECT a.product_key AS product_a, b.product_key AS product_b, count(*) AS orders_both
+      FROM l a JOIN l b ON a.order_number = b.order_number AND a.product_key < b.product_key GROUP BY 1, 2)
+SELECT product_a, product_b, pa.product_name AS name_a, pb.product_name AS name_b, orders_both,
+       orders_both / na.held AS share_a, orders_both / nb.held AS share_b,
+       orders_both * (SELECT count(DISTINCT order_number) FROM l) / (na.held * nb.held) AS lift
+FROM p JOIN n na ON na.product_key = product_a JOIN n nb ON nb.product_key = product_b
+LEFT JOIN product_dim pa ON pa.product_key = product_a LEFT JOIN product_dim pb ON pb.product_key = product_b"""

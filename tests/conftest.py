@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from kestrel.session import RECOMMENDED_CONF
 
-TABLES = ["txn_raw", "login_raw", "account_history", "account_changes", "country_list",
+TABLES = ["txn_raw", "login_raw", "login_late", "account_history", "account_changes", "country_list",
           "geo_coords", "order_fact", "product_dim", "shopper_dim", "store_flat",
           "crash_reports", "taxi_trips"]
 

@@ -20,6 +20,7 @@ CASES = [
     (acc.run_top_city_state_pairs, acc.TOP_CITY_STATE_PAIRS_SQL),
     (acc.run_accidents_per_state, acc.ACCIDENTS_PER_STATE_SQL),
     (acc.run_city_count_bands, acc.CITY_COUNT_BANDS_SQL),
+    (acc.run_cities_in_count_bands, acc.CITIES_IN_COUNT_BANDS_SQL),
     (acc.run_city_count_histogram, acc.CITY_COUNT_HISTOGRAM_SQL),
     (acc.run_city_count_density, acc.CITY_COUNT_DENSITY_SQL),
     (acc.run_parse_start_time, acc.PARSE_START_TIME_SQL),

@@ -21,6 +21,8 @@ CASES = [
     (sales.run_customer_segments, sales.CUSTOMER_SEGMENTS_SQL),
     (sales.run_customer_report, sales.CUSTOMER_REPORT_SQL),
     (sales.run_product_report, sales.PRODUCT_REPORT_SQL),
+    (sales.run_customer_retention, sales.CUSTOMER_RETENTION_SQL),
+    (sales.run_products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
 ]
 
 

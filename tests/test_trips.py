@@ -71,3 +71,27 @@ def test_trip_preview_rows_come_from_table(spark, odd):
     assert sum(got.values()) == 5
     rows = Counter(tuple(r) for r in read_table(spark, odd, "taxi_trips").collect())
     assert all(rows[r] >= c for r, c in got.items())
+
+
+def test_fare_effect_equals_least_squares(spark, odd):
+    filtered = trips.run_iqr_filter_trips(spark, odd)
+    rows = filtered.toPandas()
+    x = np.column_stack([np.ones(len(rows)), rows.payment_type == "Card", rows.trip_distance, rows.duration])
+    x = x.astype(float)
+    fit, squares, _, _ = np.linalg.lstsq(x, rows.fare_amount.to_numpy(), rcond=None)
+    errors = np.sqrt(squares[0] / (len(rows) - 4) * np.diag(np.linalg.inv(x.T @ x)))
+    got = trips.fare_payment_effect(filtered).collect()
+    assert [r.term for r in got] == ["intercept", "card", "trip_distance", "duration"]
+    assert np.allclose([r.estimate for r in got], fit) and np.allclose([r.std_error for r in got], errors)
+    assert np.allclose([r.t_stat for r in got], fit / errors) and {r.trips for r in got} == {len(rows)}
+
+
+@pytest.mark.parametrize("rows", [
+    [], [("Card", 1.0, 1.0, 1.0)] * 3,
+    [("Card", float(i), float(i * i), float(i % 3)) for i in range(9)],
+    [("Card" if i % 2 else "Cash", float(i), float(i), 2.0 * i) for i in range(9)]])
+def test_fare_effect_needs_determined_terms(spark, rows):
+    df = spark.createDataFrame(rows, "payment_type string, fare_amount double, trip_distance double, duration double")
+    got = trips.fare_payment_effect(df).collect()
+    assert len(got) == 4 and all(r.estimate is r.std_error is r.t_stat is r.reject is None for r in got)
+    assert {r.trips for r in got} == {len(rows)}
