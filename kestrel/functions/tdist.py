@@ -25,7 +25,8 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > _TINY else _TINY)
     h = d
-    for m in range(1, 100000):
+    # The fraction converges within about the square root of the larger argument.
+    for m in range(1, 1000 + 10 * math.isqrt(int(max(a, b)))):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -41,8 +42,8 @@ def _beta_continued_fraction(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < _EPS:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"the incomplete beta function did not converge at {a}, {b}, {x}")
 
 
 def regularized_beta(a: float, b: float, x: float) -> float:
