@@ -1,11 +1,10 @@
 """Benchmark items leaked into documents.
 
-A fixed-size bitmap of the benchmark's five-word shingles marks the places of a
-document where an item can stand.  From there, windows as long as the items get
-a SimHash fingerprint of their words.  Fingerprints within the radius agree on
-at least one of ``radius + 1`` blocks, so a join on the blocks finds all of
-them, and the weighted shingles of window and item decide.  Everything is
-DataFrame work; only marked windows, never whole documents, are shuffled.
+A bitmap of the benchmark's five-word shingles finds the places of a document
+where one of them stands.  A text that holds enough of an item holds at least
+one of the item's rarest shingles, so a join on those finds every candidate, and
+the shingles of all item-sized windows decide.  Everything is DataFrame work;
+only the places found, never whole documents, are shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from kestrel.sources.tables import read_table, write_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 10
 _BITMAP_WORDS = 1 << 16
 
 
@@ -56,98 +54,100 @@ def _bitmap(shingles: DataFrame) -> Column:
     return F.split(F.lit(" ".join(map(str, cells))), " ").cast("array<long>")
 
 
-def _fingerprint(words: Column) -> Column:
-    """SimHash of the words: a bit is set if it is in over half of their hashes."""
-    def bit(b: Column) -> Column:
-        ones = F.size(F.filter(words, lambda h: F.getbit(h, b) == 1))
-        return F.call_function("shiftleft", (2 * ones > F.size(words)).cast("long"), b)
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"),
-                       lambda so_far, b: so_far.bitwiseOR(bit(b)))
-
-
-def _blocks(fingerprint: str, radius: int) -> Column:
-    """The fingerprint's ``radius + 1`` blocks as (block, value) pairs."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    return F.explode(F.array(*[
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, a)
-                 .bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("value"))
-        for i, (a, b) in enumerate(zip(edges, edges[1:]))]))
+def _numbered(shingles: Column) -> Column:
+    """Hashes of the shingles with the number of their occurrence, so that equal
+    shingles differ and the common part of two lists counts repetitions."""
+    return bind(F.sort_array(shingles), lambda ordered: F.transform(
+        ordered, lambda s, i: F.xxhash64(s, i - F.array_position(ordered, s))))
 
 
 def benchmark_index(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``n_words``, ``words``, ``shingles``, ``fingerprint`` of the
+    """``item``, ``item_id``, ``n_words``, ``shingles`` and ``numbered`` of the
     items.  Items of under five words say too little to be recognised and are
     left out, as are null texts."""
     return (benchmark.select("item_id", _word_hashes(F.col("text")).alias("words"))
             .withColumn("n_words", F.size("words")).where(F.col("n_words") >= SHINGLE_WORDS)
-            .withColumn("shingles", _shingles(F.col("words")))
-            .withColumn("fingerprint", _fingerprint(F.col("words"))).drop("words"))
+            .withColumn("shingles", _shingles(F.col("words"))).drop("words")
+            .withColumn("numbered", _numbered(F.col("shingles")))
+            .withColumn("item", F.xxhash64("item_id", "shingles")).dropDuplicates(["item"]))
+
 
+def _rarest_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
+    """``shingle`` and ``item``: one shingle more of each item than a text may lack."""
+    each = items.select("item", F.explode("shingles").alias("shingle"))
+    common = each.groupBy("shingle").agg(F.count("*").alias("uses"))
+    may_lack = F.floor((1 - min_similarity) * F.size("ordered") + 1e-6).cast("int")
+    return (each.join(common, "shingle").groupBy("item")
+            .agg(F.sort_array(F.collect_list(F.struct("uses", "shingle"))).alias("ordered"))
+            .select("item", F.explode(F.array_distinct(F.slice("ordered.shingle", F.lit(1), may_lack + 1)))
+                    .alias("shingle")))
 
-def _marked_windows(docs: DataFrame, items: DataFrame, min_similarity: float) -> DataFrame:
-    """Item-sized windows of the documents that begin where a run of benchmark
-    shingles begins and hold enough of them."""
+
+def _marked_places(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Places of benchmark shingles in the documents, as arrays of ``at`` and ``shingle``.
+
+    A document is cut into stretches as long as the longest item.  Each stretch
+    with places gives a row, which reaches to the end of the next stretch, so
+    that every window that begins in it is whole.
+    """
     bitmap = _bitmap(items.select(F.explode("shingles").alias("shingle")))
-    lengths = [row["n_words"] for row in items.select("n_words").distinct().orderBy("n_words").collect()]
-    sizes, longest = F.lit(lengths).cast("array<int>"), max(lengths, default=0)
+    longest = items.agg(F.max(F.size("shingles"))).first()[0] or 1
 
     def known(bits: Column, shingle: Column) -> Column:
-        return bind(shingle, lambda s: bind(F.get(bits, _cell(s)), lambda cell: (
-            (F.getbit(cell, _bit_places(s)[0]) == 1) & (F.getbit(cell, _bit_places(s)[1]) == 1))))
+        return bind(F.get(bits, _cell(shingle)), lambda cell: (
+            (F.getbit(cell, _bit_places(shingle)[0]) == 1) & (F.getbit(cell, _bit_places(shingle)[1]) == 1)))
 
     def places(words: Column) -> Column:
         return bind(bitmap, lambda bits: present(words, lambda _, i: F.when(
-            (i <= F.size(words) - SHINGLE_WORDS) & known(bits, _shingle_at(words, i)), i)))
-
-    def run_starts(words: Column) -> Column:
-        return bind(places(words), lambda hits: present(hits, lambda p, i: F.when(
-            (i == 0) | (F.get(hits, i - 1) != p - 1), F.struct(
-                p.alias("start"), F.slice(words, p + 1, longest).alias("words"),
-                F.slice(hits, i + 1, longest).alias("hits")))))
-
-    runs = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                        F.explode(bind(_word_hashes(F.col("text")), run_starts)).alias("run"))
-            .select("doc_id", "text_hash", "run.*"))
-    enough = lambda size: F.size(F.filter("hits", lambda p: p - F.col("start") <= size - SHINGLE_WORDS)) >= (
-        min_similarity * (size - SHINGLE_WORDS + 1))
-    return (runs.withColumn("n_words", F.explode(F.filter(sizes, lambda n: (n <= F.size("words")) & enough(n))))
-            .select("doc_id", "text_hash", "start", "n_words",
-                    F.slice("words", F.lit(1), F.col("n_words")).alias("words"))
-            .withColumn("window_print", _fingerprint(F.col("words"))))
-
-
-def leaked_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
-                 radius: int = RADIUS) -> DataFrame:
+            i <= F.size(words) - SHINGLE_WORDS, bind(_shingle_at(words, i), lambda s: F.when(
+                known(bits, s), F.struct(i.alias("at"), s.alias("shingle")))))))
+
+    stretch = lambda place: (place["at"] / longest).cast("int")
+    stretches = lambda found: present(found, lambda place, i: F.when(
+        (i == 0) | (stretch(F.get(found, i - 1)) != stretch(place)), F.slice(found, i + 1, 2 * longest)))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                        F.explode(bind(bind(_word_hashes(F.col("text")), places), stretches)).alias("places"))
+            .withColumn("stretch", F.monotonically_increasing_id()))
+
+
+def _best_window(min_similarity: float) -> Column:
+    """``similarity`` and ``before`` (minus the first word) of the best window of
+    the item's length among ``places``.
+
+    A window that begins with none of the item's shingles holds no more than the
+    next one that does, so only those are tried, if they hold enough places.
+    """
+    n = F.size("shingles")
+    enough = F.ceil(min_similarity * n - 1e-6).cast("int")
+    own = F.filter("places", lambda place: F.array_contains("shingles", place["shingle"]))
+    share = lambda window: F.size(F.array_intersect(_numbered(window["shingle"]), "numbered")) / n
+    return bind(own, lambda found: F.array_max(present(found, lambda place, i: F.when(
+        F.get(found, i + enough - 1)["at"] - place["at"] < n,
+        F.struct(share(F.filter(F.slice(found, i + 1, n), lambda other: other["at"] - place["at"] < n))
+                 .alias("similarity"), (-place["at"]).alias("before"))))))
+
+
+def leaked_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The benchmark items found in each document.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` (share of the
-    item's shingles, weighted by how often they occur, that the window holds),
-    ``start_word``, ``n_words`` and ``bits_apart`` for the best window of each
-    document and item.  Case, punctuation and line breaks do not matter.  Null
-    and short texts hold no item; repeated rows of a document give one result.
+    item's shingles, weighted by how often they occur, that a window of the
+    item's length holds), ``start_word`` (where the first of them stands) and
+    ``n_words`` for the best window of each document and item.  Case,
+    punctuation and line breaks do not matter.  Null and short texts hold no
+    item; repeated rows of a document give one result.
     """
     spark = docs.sparkSession
     items = write_table(benchmark_index(benchmark), work_path(spark, "benchmark"))
-    windows = write_table(_marked_windows(docs, items, min_similarity), work_path(spark, "windows"))
-    index = items.select("item_id", "n_words", "fingerprint", _blocks("fingerprint", radius).alias("b"))
-    near = (windows.withColumn("b", _blocks("window_print", radius)).join(index, ["n_words", "b"])
-            .withColumn("bits_apart", F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("window_print"))))
-            .where(F.col("bits_apart") <= radius)
-            .dropDuplicates(["doc_id", "text_hash", "start", "n_words", "item_id"]))
-    checked = near.drop("fingerprint").join(items.select("item_id", "shingles"), "item_id")
-
-    def held(own: Column) -> Column:
-        count = lambda values, s: F.size(F.filter(values, lambda x: x == s))
-        return F.aggregate(F.array_distinct("shingles"), F.lit(0), lambda total, s: total + F.least(
-            count(F.col("shingles"), s), count(own, s)))
-
-    found = (checked.withColumn("similarity", bind(_shingles(F.col("words")), held) / F.size("shingles"))
-             .where(F.col("similarity") >= min_similarity))
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words", "bits_apart")).alias("w")
+    rarest = write_table(_rarest_shingles(items, min_similarity), work_path(spark, "rarest"))
+    marked = write_table(_marked_places(docs, items), work_path(spark, "places"))
+    candidates = (marked.select("stretch", F.explode("places.shingle").alias("shingle"))
+                  .join(rarest, "shingle").select("stretch", "item").distinct())
+    found = (candidates.join(marked, "stretch").join(items, "item")
+             .withColumn("w", _best_window(min_similarity)).where(F.col("w.similarity") >= min_similarity))
+    best = F.max(F.struct("w.similarity", "w.before", "n_words")).alias("w")
     return found.groupBy("doc_id", "text_hash", "item_id").agg(best).select(
-        "doc_id", "text_hash", "item_id", "w.similarity", (-F.col("w.before")).alias("start_word"),
-        "w.n_words", "w.bits_apart")
+        "doc_id", "text_hash", "item_id", "w.similarity", (-F.col("w.before")).alias("start_word"), "w.n_words")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -41,6 +41,27 @@ def test_leaks_match_a_brute_force(spark):
     assert found == expected
 
 
+def compare_with_brute_force(spark, texts, items):
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in leaked_items(docs, bench).collect()}
+    shares = {(i, j): brute_force(t, item) for i, t in enumerate(texts) for j, item in enumerate(items)}
+    assert found == {pair: share for pair, share in shares.items() if share >= 0.8}
+    return found
+
+
+def test_items_edited_at_their_start_or_end(spark):
+    rng = random.Random(11)
+    items = [prose(rng, n) for n in (38, 50)]
+    texts = []
+    for words in map(str.split, items):
+        for n in (1, 4, 7):
+            for edited in (["new"] * n + words[n:], words[:-n] + ["new"] * n, words[n:], words[:-n]):
+                item = " ".join(edited)
+                texts += [item, f"{prose(rng, 60)} {item}", f"{item} {prose(rng, 60)}"]
+    assert len(compare_with_brute_force(spark, texts, items)) >= 60
+
+
 def test_case_and_punctuation_do_not_hide_a_leak(spark):
     item = "The quick grey fox, having slept, jumps over nine lazy dogs again."
     text = "Before. THE QUICK GREY FOX having slept --\njumps over nine lazy dogs again! After"
