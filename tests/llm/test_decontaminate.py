@@ -62,6 +62,16 @@ def test_items_edited_at_their_start_or_end(spark):
     assert len(compare_with_brute_force(spark, texts, items)) >= 60
 
 
+def test_edits_near_the_limit_match_a_brute_force(spark):
+    rng = random.Random(12)
+    items, texts = [prose(rng, 54) for _ in range(25)], []
+    for i, item in enumerate(items):
+        words, n = item.split(), 5 + i % 3
+        words[20:20 + n] = prose(rng, n).split()
+        texts.append(" ".join([prose(rng, 6), *words]))
+    assert 16 <= len(compare_with_brute_force(spark, texts, items)) < 25
+
+
 def test_case_and_punctuation_do_not_hide_a_leak(spark):
     item = "The quick grey fox, having slept, jumps over nine lazy dogs again."
     text = "Before. THE QUICK GREY FOX having slept --\njumps over nine lazy dogs again! After"
