@@ -18,7 +18,9 @@ from kestrel.sources.tables import read_table, write_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-_BITMAP_WORDS = 1 << 16
+# The bitmap has a cell for each benchmark shingle, up to 2 to this power.  More
+# shingles than that mark more places for nothing, but hide none.
+_MAX_CELL_BITS = 20
 
 
 def _word_hashes(text: Column) -> Column:
@@ -34,21 +36,20 @@ def _shingles(words: Column) -> Column:
     return present(words, lambda _, i: F.when(i <= F.size(words) - SHINGLE_WORDS, _shingle_at(words, i)))
 
 
-def _cell(shingle: Column) -> Column:
-    return F.shiftrightunsigned(shingle, 48).cast("int")
+def _cell(shingle: Column, cell_bits: int) -> Column:
+    return F.shiftrightunsigned(shingle, 64 - cell_bits).cast("int")
 
 
 def _bit_places(shingle: Column) -> list[Column]:
     return [F.shiftrightunsigned(shingle, shift).bitwiseAND(F.lit(63)).cast("int") for shift in (0, 6)]
 
 
-def _bitmap(shingles: DataFrame) -> Column:
-    """A constant array of 65,536 longs, whatever the benchmark's size, in which
-    each shingle sets two bits of one long."""
+def _bitmap(shingles: DataFrame, cell_bits: int) -> Column:
+    """A constant array of longs, in which each shingle sets two bits of one long."""
     one = F.lit(1).cast("long")
     mask = [F.call_function("shiftleft", one, p) for p in _bit_places(F.col("shingle"))]
-    cells = [0] * _BITMAP_WORDS
-    for row in shingles.groupBy(_cell(F.col("shingle")).alias("cell")).agg(
+    cells = [0] * (1 << cell_bits)
+    for row in shingles.groupBy(_cell(F.col("shingle"), cell_bits).alias("cell")).agg(
             F.bit_or(mask[0].bitwiseOR(mask[1])).alias("bits")).collect():
         cells[row["cell"]] = row["bits"]
     return F.split(F.lit(" ".join(map(str, cells))), " ").cast("array<long>")
@@ -90,11 +91,12 @@ def _marked_places(docs: DataFrame, items: DataFrame) -> DataFrame:
     with places gives a row, which reaches to the end of the next stretch, so
     that every window that begins in it is whole.
     """
-    bitmap = _bitmap(items.select(F.explode("shingles").alias("shingle")))
-    longest = items.agg(F.max(F.size("shingles"))).first()[0] or 1
+    longest, total = (n or 1 for n in items.agg(F.max(F.size("shingles")), F.sum(F.size("shingles"))).first())
+    cell_bits = min(total.bit_length(), _MAX_CELL_BITS)
+    bitmap = _bitmap(items.select(F.explode("shingles").alias("shingle")), cell_bits)
 
     def known(bits: Column, shingle: Column) -> Column:
-        return bind(F.get(bits, _cell(shingle)), lambda cell: (
+        return bind(F.get(bits, _cell(shingle, cell_bits)), lambda cell: (
             (F.getbit(cell, _bit_places(shingle)[0]) == 1) & (F.getbit(cell, _bit_places(shingle)[1]) == 1)))
 
     def places(words: Column) -> Column:

@@ -1,5 +1,6 @@
 import random
 
+from kestrel.llm import decontaminate
 from kestrel.llm.decontaminate import drop_contaminated, leaked_items
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te", "so") for b in ("na", "pe", "dri", "vo", "lu", "gas")]
@@ -72,6 +73,16 @@ def test_edits_near_the_limit_match_a_brute_force(spark):
     assert 16 <= len(compare_with_brute_force(spark, texts, items)) < 25
 
 
+def test_overlapping_items_and_a_crowded_bitmap(spark, monkeypatch):
+    rng = random.Random(13)
+    first = prose(rng, 40)
+    second = " ".join(first.split()[-15:]) + " " + prose(rng, 25)
+    texts = [" ".join(first.split()[10:25]) + " " + second, f"{first} {second}", f"{first} {' '.join(second.split()[15:])}"]
+    assert len(compare_with_brute_force(spark, texts, [first, second])) == 5
+    monkeypatch.setattr(decontaminate, "_MAX_CELL_BITS", 1)
+    assert len(compare_with_brute_force(spark, texts, [first, second])) == 5
+
+
 def test_case_and_punctuation_do_not_hide_a_leak(spark):
     item = "The quick grey fox, having slept, jumps over nine lazy dogs again."
     text = "Before. THE QUICK GREY FOX having slept --\njumps over nine lazy dogs again! After"
