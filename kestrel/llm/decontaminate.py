@@ -18,13 +18,16 @@ from kestrel.sources.tables import read_table, write_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # The bitmap has a cell for each benchmark shingle, up to 2 to this power.  More
 # shingles than that mark more places for nothing, but hide none.
 _MAX_CELL_BITS = 20
 
 
 def _word_hashes(text: Column) -> Column:
-    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Hashes of the words; in scripts without spaces each character is a word."""
+    spaced = F.when(F.rlike(text, F.lit(_UNSPACED)), F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text)
+    words = F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(spaced, F.lit(""))), r"[^\p{L}\p{N}]+", " ")), " ")
     return F.transform(words, lambda w: F.xxhash64(w))
 
 

@@ -94,6 +94,13 @@ def test_case_and_punctuation_do_not_hide_a_leak(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == [(5, None), (None, "clean text")]
 
 
+def test_items_in_scripts_without_spaces(spark):
+    items = ["水在标准大气压下的沸点是多少度", "น้ำเดือดที่อุณหภูมิกี่องศา"]
+    docs = spark.createDataFrame([(i, f"前言。{item}。完") for i, item in enumerate(items)], "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.similarity) for r in leaked_items(docs, bench).collect()} == {(0, 0, 1.0), (1, 1, 1.0)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g")], "doc_id long, text string")
     bench = spark.createDataFrame([(1, "a b c d e f g")], "item_id long, text string")
