@@ -3,7 +3,8 @@
 The statistics of every text form a vector.  For each language and source the
 centre and covariance of the most central part of the documents are estimated
 (minimum covariance determinant), and documents that lie extremely far from the
-centre are rejected.  All steps are grouped sums over the table of statistics.
+centre are rejected.  Small groups are judged by all documents of their language,
+and small languages by all documents.  All steps are grouped sums over the table of statistics.
 """
 
 from __future__ import annotations
@@ -98,19 +99,35 @@ def _factor(moments: DataFrame) -> DataFrame:
     return frame.withColumn("e", F.struct(*[f"m{i}" for i in range(len(_DIMS))], *[f"l{i}{j}" for i, j in _PAIRS]))
 
 
+def _with_estimate_group(vectors: DataFrame, groups: list[str], folder: str) -> DataFrame:
+    """``vectors`` with ``_groups``, the hashes of all groups a row is in from its own
+    to the whole table, and ``_used``, the first of them with enough rows."""
+    level = lambda k: F.xxhash64(F.to_json(F.struct(*groups[:k]))) if k else F.lit(0).cast("long")
+    rows = vectors.withColumn("_groups", F.array(*[level(k) for k in range(len(groups), -1, -1)]))
+    own = write_table(rows.groupBy("_groups").agg(F.count("*").alias("n")), f"{folder}/groups")
+    large = own.select(F.explode("_groups").alias("_used"), "n").groupBy("_used").agg(F.sum("n").alias("n")).where(
+        (F.col("n") >= MIN_GROUP_ROWS) | (F.col("_used") == 0)).select("_used")
+    first = F.min(F.struct("place", "_used"))["_used"].alias("_used")
+    used = write_table(own.select(F.col("_groups")[0].alias("_own"), F.posexplode("_groups").alias("place", "_used"))
+                       .join(large, "_used").groupBy("_own").agg(first), f"{folder}/used")
+    return rows.withColumn("_own", F.col("_groups")[0]).join(used, "_own").drop("_own")
+
+
 def robust_distances(vectors: DataFrame, groups: list[str]) -> DataFrame:
     """``vectors`` with ``distance``: how many spreads a row lies from its group's centre.
 
     The first estimate takes the rows near the group's medians.  Each step then
     takes the ``CENTRAL_SHARE`` of rows nearest to the last estimate.  Nulls form
-    groups of their own.  Groups of under ``MIN_GROUP_ROWS`` rows say too little
-    and get distance 0.
+    groups of their own.  Groups of under ``MIN_GROUP_ROWS`` rows say too little:
+    their rows are measured from the centre of the group without the last of
+    ``groups``, and so on up to the whole table.
     """
     spark, folder = vectors.sparkSession, work_path(vectors.sparkSession, "estimates")
-    keys = F.struct(*groups)
-    rows = vectors.withColumn("_group", F.xxhash64(F.to_json(keys)))
-    medians = rows.groupBy("_group").agg(F.count("*").alias("n"), *[
-        F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(_DIMS)]).where(F.col("n") >= MIN_GROUP_ROWS)
+    judged = _with_estimate_group(vectors, groups, folder)
+    wanted = spark.read.parquet(f"{folder}/used").select(F.col("_used").alias("_group")).distinct()
+    rows = judged.select(F.explode("_groups").alias("_group"), *_DIMS).join(wanted, "_group")
+    medians = rows.groupBy("_group").agg(*[
+        F.percentile_approx(d, 0.5, 1000).alias(f"m{i}") for i, d in enumerate(_DIMS)])
     start = write_table(medians, f"{folder}/medians")
     apart = reduce(lambda a, b: a + b, ((F.col(d) - F.col(f"m{i}")) ** 2 for i, d in enumerate(_DIMS)))
     measured = rows.join(start, "_group").withColumn("square", apart)
@@ -126,8 +143,8 @@ def robust_distances(vectors: DataFrame, groups: list[str]) -> DataFrame:
     scales = measured.groupBy("_group").agg(F.percentile_approx("square", 0.5, 1000).alias("middle"))
     final = write_table(estimates.join(scales, "_group"), f"{folder}/final")
     scale = F.greatest(F.col("middle") / _MEDIAN_SQUARE, F.lit(1.0))
-    return rows.join(final, "_group", "left").withColumn(
-        "distance", F.coalesce(F.sqrt(_distance() / scale), F.lit(0.0))).drop("_group", "e", "middle")
+    return judged.join(final.withColumnRenamed("_group", "_used"), "_used").withColumn(
+        "distance", F.sqrt(_distance() / scale)).drop("_groups", "_used", "e", "middle")
 
 
 def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -135,7 +152,8 @@ def judge_quality(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFr
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``.  Texts of under 20
     words, null ones included, and those with over 30 % repeated words fail;
-    the others are kept unless they are outliers of their language and source.
+    the others are kept unless they are outliers of their language and source, or
+    of the next larger group if that one is small.
     Repeated rows each give a row.
     """
     stored = write_table(text_statistics(docs.select("doc_id", "text", "lang", "source")),

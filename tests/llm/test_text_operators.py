@@ -132,6 +132,15 @@ def test_outliers_of_a_group_are_rejected(spark):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_outliers_of_small_groups_are_rejected(spark):
+    rng = random.Random(8)
+    text = lambda: invented(rng, ["ab", "cde", "fg"], 80)
+    clean = [(i, text(), "xx" if i < 150 else f"l{i % 9}", f"s{i % 30}") for i in range(300)]
+    junk = [(1000 + i, " ".join(f"{w}$$#%" for w in text().split()), lang, "s1") for i, lang in enumerate(["xx", "l1", None])]
+    docs = spark.createDataFrame([*clean, *junk], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.judge_quality(docs).where("kept").collect()} == {r[0] for r in clean}
+
+
 def test_sources_are_repeated_up_to_the_limit(spark):
     docs = spark.range(4000).select(
         F.col("id").alias("doc_id"), F.lit("some text here").alias("text"),
