@@ -21,8 +21,6 @@ CONFIDENCE = {GRANT: 1.0, IDENTIFIER: 0.9, NAME: 0.6}
 # No rule matches more words than this.
 _MAX_MATCH_WORDS = 24
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# What every statement contains, so that other texts need no further work.
-_STEMS = ("licen", "public domain", "copyleft", "cc", "gpl", "wtfpl")
 
 # Phrases that are always reported.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -122,17 +120,60 @@ LICENSES = {
     "public-domain": "(dedicated to|released into|placed in) the public domain",
 }
 _GRANTS = "(licen[cs]ed|released|distributed|available|published|covered|provided) (under|by)( the terms of)?( the)? "
-_RULES = [(label, rank, f" {before}{name}(?= |$)") for label, name in LICENSES.items()
-          for rank, before in ((GRANT, _GRANTS), (IDENTIFIER, "spdx licen[cs]e identifier "), (NAME, ""))]
+# Short identifiers that mean a licence wherever they stand.
+IDENTIFIERS = {
+    "mit-0": "mit 0", "apache-1.1": "apache 1 1", "apache-2": "apache 2 0", "bsd-0": "0bsd",
+    "bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "bsd-4": "bsd 4 clause", "gfdl-1.2": "gfdl 1 2",
+    "gfdl-1.3": "gfdl 1 3", "mpl-1": "mpl 1 0", "mpl-1.1": "mpl 1 1", "mpl-2": "mpl 2 0", "epl-1": "epl 1 0",
+    "epl-2": "epl 2 0", "eupl-1.1": "eupl 1 1", "eupl-1.2": "eupl 1 2", "cddl-1": "cddl 1 0", "osl-3": "osl 3 0",
+    "afl-3": "afl 3 0", "artistic-1": "artistic 1 0", "artistic-2": "artistic 2 0", "boost-1": "bsl 1 0",
+    "unlicense": "unlicense", "cc0": "cc0 1 0", "odbl": "odbl 1 0", "odc-by": "odc by 1 0", "pddl": "pddl 1 0",
+    "ofl-1.1": "ofl 1 1", "psf": "psf 2 0", "ms-pl": "ms pl", "ms-rl": "ms rl", "apsl": "apsl 2 0",
+    "bsl": "busl 1 1", "elastic": "elastic 2 0", "sspl": "sspl 1 0",
+}
+# Identifiers that are also other words: they count after a word of licensing, or as the whole text.
+AMBIGUOUS = {
+    "mit": "(mit|expat)", "isc": "isc", "x11": "x11", "zlib": "zlib", "libpng": "libpng", "ncsa": "ncsa", "bsd": "bsd",
+    "apache": "apache", "apache-2": "apache( version| v)? 2", "mpl": "mpl", "epl": "epl", "postgresql": "postgresql",
+    "openssl": "openssl",
+}
+# Sentences of the licences' own texts.
+SENTENCES = {
+    "mit": "permission is hereby granted free of charge( to any person obtaining a copy)?",
+    "boost": "permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "isc": "permission to use copy modify and( or)? distribute this software for any purpose with or without fee",
+    "bsd": "redistribution and use in source and binary forms",
+    "zlib": "this software is provided as is without any express or implied warranty",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+}
+_SPDX = "spdx licen[cs]e identifier "
+_UNDER = "(licen[cs]ed|released|distributed|available|published|covered|provided) under( the terms of)?( the)? "
+
+
+def _rules(names: dict[str, str], *before: tuple[int, str]) -> list[tuple[str, int, str, str]]:
+    return [(label, rank, f" {start}{name}(?= |$)", name) for label, name in names.items() for rank, start in before]
+
+
+_RULES = [*_rules(LICENSES, (GRANT, _GRANTS), (IDENTIFIER, _SPDX), (NAME, "")),
+          *_rules(IDENTIFIERS, (GRANT, _GRANTS), (IDENTIFIER, _SPDX), (NAME, "")),
+          *_rules(AMBIGUOUS, (GRANT, _UNDER), (IDENTIFIER, _SPDX), (NAME, "licen[cs]e ")),
+          *[(label, NAME, f"^ {name}$", name) for label, name in AMBIGUOUS.items()],
+          *_rules(SENTENCES, (GRANT, ""))]
+_PHRASES = [(label, GRANT, f" {phrase}(?= |$)", phrase) for phrase, label in PHRASES.items()]
+
+
+def keywords(name: str) -> set[str]:
+    """Strings of which every match of ``name`` between two spaces contains one:
+    the longest fixed part of each of its alternatives."""
+    group = re.search(r"\(([^()]*)\)(\??)", name)
+    if group:
+        return set().union(*[keywords(name[:group.start()] + part + name[group.end():])
+                             for part in (["\n"] if group[2] else group[1].split("|"))])
+    return {max(re.findall("[a-z0-9 ]+", re.sub(r"\[[^]]*\]|.\?", "\n", f" {name} ")), key=len)}
 
 
-def keyword(pattern: str) -> str:
-    """The longest run of letters, digits and spaces that every match contains."""
-    fixed, groups = pattern, 1
-    while groups:
-        fixed, groups = re.subn(r"\([^()]*\)\??", "\n", fixed)
-    fixed = re.sub(r"\[[^]]*\]|.\?", "\n", fixed)
-    return max(re.findall("[a-z0-9 ]+", fixed), key=len)
+# Every find contains one of these, so that other texts need no further work.
+_STEMS = sorted({"licen" if "licen" in k else k for *_, name in [*_RULES, *_PHRASES] for k in keywords(name)})
 
 
 def _finds(words: Column, pattern: Column) -> Column:
@@ -145,11 +186,13 @@ def _finds(words: Column, pattern: Column) -> Column:
         start.alias("start"), (start + F.get(n, i)).alias("end"))))
 
 
-def _ruled(words: Column, rules: list[tuple[str, int, str]]) -> Column:
+def _ruled(words: Column, rules: list[tuple[str, int, str, str]]) -> Column:
     """All finds of all rules, in order of their places."""
     table = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(rank).alias("rank"), F.lit(pattern).alias("pattern"),
-                               F.lit(keyword(pattern)).alias("keyword")) for label, rank, pattern in rules])
-    tried = F.filter(table, lambda rule: F.contains(words, rule["keyword"]))
+                               F.array(*map(F.lit, sorted(keywords(name)))).alias("keywords"))
+                      for label, rank, pattern, name in rules])
+    whole = F.concat(words, F.lit(" "))
+    tried = F.filter(table, lambda rule: F.exists(rule["keywords"], lambda k: F.contains(whole, k)))
     found = F.flatten(F.transform(tried, lambda rule: F.transform(_finds(words, rule["pattern"]), lambda at: F.struct(
         at["start"].alias("start"), (-rule["rank"]).alias("order"), (-at["end"]).alias("last"),
         rule["label"].alias("label")))))
@@ -181,18 +224,16 @@ def with_licenses(docs: DataFrame) -> DataFrame:
     what the rules find.  Null and empty texts have none.
     """
     text = F.coalesce("text", F.lit(""))
-    lower = F.lower(text)
-    possible = lambda t: F.exists(
-        F.array(*map(F.lit, _STEMS)), lambda stem: F.contains(t, stem))
+    possible = lambda w: bind(F.concat(w, F.lit(" ")), lambda whole: F.exists(
+        F.array(*map(F.lit, _STEMS)), lambda stem: F.contains(whole, stem)))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), _SEPARATORS, " ")))
-    phrases = [(label, GRANT, f" {phrase}(?= |$)") for phrase, label in PHRASES.items()]
-    both = lambda w: F.struct(_ruled(w, phrases).alias("phrases"), _unsuppressed(_ruled(w, _RULES)).alias("licenses"))
+    both = lambda w: F.struct(_ruled(w, _PHRASES).alias("phrases"), _unsuppressed(_ruled(w, _RULES)).alias("licenses"))
     count = F.size(F.filter(F.split(text, _SEPARATORS), lambda w: w != ""))
     nothing = F.array().cast("array<struct<start:int,end:int,rank:int,label:string>>")
     return docs.withColumns({
         "n_words": count.cast("long"),
-        "_found": F.when(bind(lower, possible), bind(words, both)),
+        "_found": bind(words, lambda w: F.when(possible(w), both(w))),
     }).withColumns({name: F.coalesce(f"_found.{name}", nothing) for name in ("phrases", "licenses")}).drop("_found")
 
 

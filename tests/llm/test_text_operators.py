@@ -105,6 +105,18 @@ def test_licence_rules_suppress_what_lies_inside(spark):
     assert all(r.n_words == words(t) for t, r in found.items())
 
 
+def test_real_licence_statements(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit", "Apache-2.0": "apache-2", "BSD-3-Clause": "bsd-3", "MPL-2.0": "mpl-2",
+        "ISC": "isc", "It is licensed under MIT.": "mit", "Use it under Apache 2.0.": "apache-2",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "Er kam mit dem Zug.": None}
+    docs = spark.createDataFrame([(t,) for t in expected], "text string")
+    found = {r.text: [x.label for x in r.licenses] for r in licenses.with_licenses(docs).collect()}
+    assert found == {t: [label] if label else [] for t, label in expected.items()}
+
+
 def test_text_statistics_match_a_brute_force(spark):
     rng = random.Random(2)
     passage = invented(rng, ["ab", "cd", "ef"], 12)
