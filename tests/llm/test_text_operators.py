@@ -111,7 +111,8 @@ def test_real_licence_statements(spark):
         "ISC": "isc", "It is licensed under MIT.": "mit", "Use it under Apache 2.0.": "apache-2",
         "Permission is hereby granted, free of charge, to any person obtaining a copy": "mit",
         "Redistribution and use in source and binary forms, with or without": "bsd",
-        "Er kam mit dem Zug.": None}
+        "Creative Commons Attribution 4.0": "cc-by", "2-clause BSD": "bsd-2",
+        "It was placed in the public\ndomain.": "public-domain", "Er kam mit dem Zug.": None}
     docs = spark.createDataFrame([(t,) for t in expected], "text string")
     found = {r.text: [x.label for x in r.licenses] for r in licenses.with_licenses(docs).collect()}
     assert found == {t: [label] if label else [] for t, label in expected.items()}
