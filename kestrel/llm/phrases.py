@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import text_slices
+from kestrel.llm.bits import HashFilter, hash_filter, hashes_in_row, sequence_hashes
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, write_table
 
@@ -33,11 +34,7 @@ TOP = 2_000
 UNKNOWN = "und"
 # One of so many distinct words ends a chunk.
 CHUNK_WORDS = 16
-# Hashes of frequent phrases are marked in a bit table of this size.  Where two
-# phrases share a bit, some rare phrases are counted for nothing.
-FILTER_BITS = 27
 _BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", b"\n" * 10)
-_BASE = np.uint64(0x9E3779B97F4A7C15)
 _RUN_CHARS = 4_000_000
 
 
@@ -64,6 +61,8 @@ def chunk_dictionary(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
                 at += len(run)
                 times = Counter((lang, *chunk) for lang, text in zip(langs, run)
                                 for chunk in parse_chunks(text, max_words - 1))
+                if not times:
+                    continue
                 found = pd.DataFrame(times.keys(), columns=["lang", "owned", "chunk"])
                 yield found.assign(chunk=[c.decode() for c in found["chunk"]], times=list(times.values()))
 
@@ -72,20 +71,11 @@ def chunk_dictionary(docs: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
             .groupBy("lang", "owned", "chunk").agg(F.sum("times").alias("times")))
 
 
-def _phrase_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """Hash of the ``n`` words from every position on."""
-    total = np.zeros(len(words) - n + 1, np.uint64)
-    for i in range(n):
-        total = (total + words[i:len(words) - n + 1 + i]) * _BASE
-        total ^= total >> np.uint64(29)
-    return total >> np.uint64(64 - FILTER_BITS)
+def _word_hashes(lang: str, words: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(f"{lang} {w}") for w in words], np.uint64)
 
 
-def _marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) > 0
-
-
-def count_in_chunks(lang: str, rows: pd.DataFrame, n: int, frequent: np.ndarray | None) -> pd.DataFrame:
+def count_in_chunks(lang: str, rows: pd.DataFrame, n: int, frequent: HashFilter | None) -> pd.DataFrame:
     """How often phrases of ``n`` words start in the owned part of some chunks."""
     words = " ".join(rows["chunk"]).split(" ")
     sizes = np.array([c.count(" ") + 1 for c in rows["chunk"]], np.int64)
@@ -93,9 +83,8 @@ def count_in_chunks(lang: str, rows: pd.DataFrame, n: int, frequent: np.ndarray
     place = np.arange(len(words)) - (np.cumsum(sizes) - sizes)[chunk]
     starts = (place < rows["owned"].to_numpy()[chunk]) & (place + n <= sizes[chunk])
     codes, distinct = pd.factorize(np.array(words, dtype=object))
-    hashes = np.array([xxhash.xxh64_intdigest(lang + " " + w) for w in distinct], np.uint64)[codes]
-    if frequent is not None and len(words) >= n:
-        parts = _marked(frequent, _phrase_hashes(hashes, n - 1))
+    if frequent and len(words) >= n:
+        parts = frequent.has(hashes_in_row(_word_hashes(lang, distinct)[codes], n - 1))
         starts[:len(parts) - 1] &= parts[:-1] & parts[1:]
     at = np.flatnonzero(starts)
     keys = codes[at]
@@ -105,18 +94,18 @@ def count_in_chunks(lang: str, rows: pd.DataFrame, n: int, frequent: np.ndarray
     first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(at) else order
     times = np.add.reduceat(rows["times"].to_numpy()[chunk[at[order]]], first) if len(at) else order
     at = at[order[first]]
-    return pd.DataFrame({
-        "lang": lang, "phrase": [" ".join(words[i:i + n]) for i in at.tolist()], "times": times,
-        "slot": _phrase_hashes(hashes, n)[at].astype(np.int64) if len(at) else at})
+    return pd.DataFrame({"lang": lang, "phrase": [" ".join(words[i:i + n]) for i in at.tolist()], "times": times})
 
 
-def _slot_bits(phrases: DataFrame) -> np.ndarray:
-    """The bit table with the slots of all ``phrases``; its size is fixed."""
-    found = phrases.groupBy(F.shiftright("slot", 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).view(np.uint64)
-    return bits
+def _filter_of(phrases: DataFrame, n: int) -> HashFilter:
+    """Filter of the given phrases of ``n`` words."""
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                words = _word_hashes(lang, " ".join(rows["phrase"]).split(" ")).reshape(-1, n)
+                yield pd.DataFrame({"hash": sequence_hashes(list(words.T)).view(np.int64)})
+
+    return hash_filter(phrases.select("lang", "phrase").mapInPandas(hashed, "hash long"), "hash")
 
 
 def frequent_phrases(chunks: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -139,18 +128,20 @@ def frequent_phrases(chunks: DataFrame, max_words: int = MAX_WORDS, min_count: i
 
             for run in runs():
                 for lang, rows in run.groupby("lang"):
-                    yield count_in_chunks(lang, rows, n, held and held.value)
+                    found = count_in_chunks(lang, rows, n, held and held.value)
+                    if len(found):
+                        yield found
 
-        sums = (chunks.mapInPandas(counted, "lang string, phrase string, times long, slot long")
-                .groupBy("lang", "phrase").agg(F.sum("times").alias("a"), F.first("slot").alias("slot"))
+        sums = (chunks.mapInPandas(counted, "lang string, phrase string, times long")
+                .groupBy("lang", "phrase").agg(F.sum("times").alias("a"))
                 .where(F.col("a") >= min_count).withColumn("words", F.lit(n)))
         levels.append(write_table(sums, work_path(spark, f"phrases{n}")))
         if n < max_words:
-            frequent = spark.sparkContext.broadcast(_slot_bits(levels[-1]))
+            frequent = spark.sparkContext.broadcast(_filter_of(levels[-1], n))
     found = levels[0]
     for level in levels[1:]:
         found = found.union(level)
-    return found.drop("slot")
+    return found
 
 
 def score_phrases(frequent: DataFrame) -> DataFrame:
