@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.plans import fraud
 from kestrel.session import work_path
@@ -123,7 +124,7 @@ def test_history_matches_brute_force_and_is_not_reapplied(spark, odd):
 
 
 def test_history_step_with_several_captured_versions(spark):
-    from kestrel.plans.history import HISTORY_COLUMNS, scd2_apply
+    from kestrel.plans.history import HISTORY_COLUMNS, fold_captures
     schema = ("customer_id int, customer_name string, home_country string, home_city string, "
               "account_type string, account_open_date date, is_active string")
     opened = dt.date(2020, 1, 1)
@@ -136,8 +137,8 @@ def test_history_step_with_several_captured_versions(spark):
                (3, "Z", "X", "c", None, opened), (4, "D", "X", "c", "t", opened),
                (None, "E", "Y", "c", "t", opened)]
     cap_schema = schema.rsplit(",", 1)[0]
-    got = spark_rows(scd2_apply(spark.createDataFrame(history, schema),
-                                spark.createDataFrame(capture, cap_schema)).select(*HISTORY_COLUMNS))
+    captured = spark.createDataFrame(capture, cap_schema).selectExpr("*", "timestamp'2024-01-01' as captured_at")
+    got = spark_rows(fold_captures(spark.createDataFrame(history, schema), captured))
     hist_dicts = [dict(zip(HISTORY_COLUMNS, r)) for r in history]
     cap_dicts = [dict(zip(HISTORY_COLUMNS[:-1], r)) | {"captured_at": 0} for r in capture]
     assert_same_rows(got, _brute_force_history(hist_dicts, cap_dicts))
@@ -235,15 +236,16 @@ def test_stopped_history_run_applies_no_capture_twice(spark, odd, monkeypatch, s
     from kestrel.plans import history as h
     start, changes = read_table(spark, odd, "account_history"), read_table(spark, odd, "account_changes")
     whole = spark_rows(h.apply_captures(start, changes, work_path(spark, "history")))
-    folder, real, calls = work_path(spark, "stopped"), h.scd2_apply, []
+    folder, real = work_path(spark, "stopped"), h.write_table
+    first = changes.selectExpr("min(captured_at)").first()[0]
+    h.apply_captures(start, changes.filter(F.col("captured_at") == first), folder)
 
     def stops(*args):
-        calls.append(args)
-        if len(calls) == 2:
-            raise RuntimeError("stopped")
-        return real(*args)
-    monkeypatch.setattr(h, "scd2_apply" if stop_at == "after" else "write_table",
-                        stops if stop_at == "after" else lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        # The snapshot is not written, or written but not yet recorded.
+        if stop_at == "after":
+            real(*args)
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(h, "write_table", stops)
     with pytest.raises(RuntimeError):
         h.apply_captures(start, changes, folder)
     monkeypatch.undo()
