@@ -1,39 +1,43 @@
 """Stream versions of the fraud and history jobs.
 
-Every job reads a landing folder of files with the file source, one file per
-micro-batch in arrival order (``maxFilesPerTrigger=1``), and handles each
+Every job reads a landing folder of files with the file source and handles each
 micro-batch in ``foreachBatch`` with the same rules as the batch jobs.  The
 streaming checkpoint records which files were consumed; all output and state
 live in tables written per micro-batch (``microbatch``), so a restarted job
 continues where it stopped and a replayed micro-batch replaces its own rows.
 
-Per-customer sequence rules keep their state as the table of accepted events.
+Per-customer sequence rules keep the events as a table partitioned by their day.
 A new event can change the outcome of the events after it within the rule's
 reach, also when it arrives late, so each micro-batch recomputes the rule for
-the (customer, time bucket) groups it touched and publishes that group's
-complete flag set; the current flags are, per group, the set of the latest
-micro-batch that recomputed it.  No event is dropped for being late.
+the customers and days it touched and publishes the complete flag set of each;
+the current flags are, per customer and day, the set of the latest micro-batch
+that recomputed it.  A micro-batch reads only the days next to its own events,
+not the whole past, and no event is dropped for being late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kestrel.functions.dates import epoch_minute, parse_us_minute
-from kestrel.functions.text import as_integer
 from kestrel.operators.copies import FIRST, count_copies
 from kestrel.operators.merge import rows_to_insert
 from kestrel.plans import fraud
 from kestrel.plans.history import HISTORY_COLUMNS, apply_captures
 from kestrel.streaming.microbatch import read_all, read_before, run_available, write_microbatch
 
-BUCKET_MINUTES = 24 * 60
+DAY_MINUTES = 24 * 60
+FLAG_COLUMNS = ["event_id", "customer_id", "login_time", "device_flag", "severity"]
 
 
-def file_stream(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
-    """Parquet files of ``landing`` as a stream, one file per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+def file_stream(spark: SparkSession, landing: str, schema: StructType, files_at_once: int | None = 1) -> DataFrame:
+    """Parquet files of ``landing`` as a stream in arrival order, ``files_at_once``
+    (null: all that are there) per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    return reader.parquet(landing)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -42,8 +46,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     run_available(query)
 
 
-def _bucket(ts_col: str) -> F.Column:
-    return F.floor(epoch_minute(ts_col) / BUCKET_MINUTES).cast("long")
+def _day(time: Column | str) -> Column:
+    return F.floor(epoch_minute(time) / DAY_MINUTES).cast("long")
 
 
 # ------------------------------------------------------------------ history
@@ -80,90 +84,83 @@ def stream_transaction_flags(spark: SparkSession, landing: str, schema: StructTy
 
 # ------------------------------------------------------------------- logins
 
-def _current_groups(spark: SparkSession, flags_path: str, groups_path: str, flags_schema,
-                    groups_schema) -> DataFrame:
-    groups = read_all(spark, groups_path, groups_schema)
-    latest = groups.groupBy("customer_id", "_bucket").agg(F.max("mb").alias("mb"))
-    flags = read_all(spark, flags_path, flags_schema)
-    return flags.join(latest, ["customer_id", "_bucket", "mb"], "left_semi")
-
-
-def _touched(rows: DataFrame, ts_col: str) -> tuple[DataFrame, DataFrame]:
-    """(groups recomputed exactly, groups whose rows are needed)."""
-    b = rows.select("customer_id", _bucket(ts_col).alias("_b")).distinct()
-    exact = b.select("customer_id", F.explode(F.array(F.col("_b"), F.col("_b") + 1)).alias("_bucket")).distinct()
-    needed = b.select("customer_id", F.explode(F.array(F.col("_b") - 1, F.col("_b"), F.col("_b") + 1))
-                      .alias("_bucket")).distinct()
-    return exact, needed
+def _judge_by_day(new: DataFrame, time: Column, rule, out: str, mb_id: int) -> None:
+    """Store the new events under their day and apply ``rule`` again wherever they count.
+
+    An event counts on its own day and the one after, and the rule there looks back
+    into one day more, so the reach of a rule may be up to a day."""
+    spark, schema = new.sparkSession, new.schema
+    days = write_microbatch(new.withColumn("day", _day(time)), f"{out}/events", mb_id, ("day",)).select(
+        "customer_id", F.col("day").cast("long"))
+    around = lambda *steps: days.distinct().select("customer_id", F.explode(F.array(
+        *[F.col("day") + i for i in steps])).alias("day")).distinct()
+    touched = [r["day"] + i for r in days.select("day").distinct().collect() for i in (-1, 0, 1)]
+    stored = read_all(spark, f"{out}/events", StructType([*schema.fields, StructField("day", LongType())]))
+    events = (stored.filter(F.col("day").isin(touched) & (F.col("mb") <= mb_id))
+              .join(around(-1, 0, 1), ["customer_id", "day"], "left_semi").select(schema.names))
+    judged = write_microbatch(around(0, 1), f"{out}/judged", mb_id)
+    flags = rule(events).withColumn("day", _day(time)).join(judged, ["customer_id", "day"], "left_semi")
+    write_microbatch(flags.select(*FLAG_COLUMNS, "day"), f"{out}/flags", mb_id)
+
+
+def _current_flags(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
+    """Flags of the latest judgement of each customer and day."""
+    field = {f.name: f for f in schema.fields} | {c: StructField(c, StringType()) for c in ("device_flag", "severity")}
+    day = StructField("day", LongType())
+    latest = (read_all(spark, f"{out}/judged", StructType([field["customer_id"], day]))
+              .groupBy("customer_id", "day").agg(F.max("mb").alias("mb")))
+    flags = read_all(spark, f"{out}/flags", StructType([*[field[c] for c in FLAG_COLUMNS], day]))
+    return flags.join(latest, ["customer_id", "day", "mb"], "left_semi").select(*FLAG_COLUMNS)
 
 
 def stream_failed_login_burst(spark: SparkSession, landing: str, schema: StructType,
                               countries: DataFrame, out: str, checkpoint: str,
                               burst: int = 5, minutes: int = 10) -> DataFrame:
-    """Bursts of ``burst`` failed logins within ``minutes`` per customer."""
-    accepted_path, flags_path, groups_path = f"{out}/accepted", f"{out}/flags", f"{out}/groups"
-    accepted_schema = fraud.curated_logins(spark.createDataFrame([], schema), countries).schema
-    flag_cols = ["event_id", "customer_id", "login_time", "device_flag", "severity"]
-    flags_schema = (spark.createDataFrame([], accepted_schema).withColumn("device_flag", F.lit(""))
-                    .withColumn("severity", F.lit("")).withColumn("_bucket", F.lit(0).cast("long"))
-                    .select(*flag_cols, "_bucket").schema)
-    groups_schema = spark.createDataFrame([], "customer_id int, _bucket long").schema
-
-    def handle(batch: DataFrame, mb_id: int) -> None:
-        valid = fraud.login_checks(batch.select(*fraud.RAW_LOGIN_COLUMNS), countries).filter("_valid")
-        first = count_copies(valid.select(*fraud.RAW_LOGIN_COLUMNS), ["event_id"], fraud.LOGIN_ORDER)
-        first = first.filter(F.col(FIRST)).withColumn("_cid", as_integer("customer_id")).filter(
-            F.col("_cid").isNotNull())
-        typed = first.select("event_id", F.col("_cid").alias("customer_id"),
-                             parse_us_minute("login_time").alias("login_time"), "login_status",
-                             "ip_address", "device_id", "country", "load_time", "batch_id")
-        earlier = read_before(spark, accepted_path, accepted_schema, mb_id)
-        new = write_microbatch(rows_to_insert(typed, earlier, ["event_id"]), accepted_path, mb_id)
-        new_failed = new.filter(F.col("login_status") == "FAILED")
-        exact, needed = _touched(new_failed, "login_time")
-        state = read_all(spark, accepted_path, accepted_schema).filter(
-            (F.col("mb") <= mb_id) & (F.col("login_status") == "FAILED")).drop("mb")
-        rows = state.withColumn("_bucket", _bucket("login_time")).join(needed, ["customer_id", "_bucket"],
-                                                                        "left_semi").drop("_bucket")
-        flags = (fraud.failed_login_bursts(rows, burst, minutes)
-                 .withColumn("_bucket", _bucket("login_time"))
-                 .join(exact, ["customer_id", "_bucket"], "left_semi").select(*flag_cols, "_bucket"))
-        write_microbatch(flags, flags_path, mb_id)
-        write_microbatch(exact, groups_path, mb_id)
-
-    _run(file_stream(spark, landing, schema), handle, checkpoint)
-    return _current_groups(spark, flags_path, groups_path, flags_schema, groups_schema).select(*flag_cols)
+    """Bursts of ``burst`` failed logins within ``minutes`` per customer.
+
+    A first stream validates the arrived files and keeps one login of each event.
+    A second one drops events that an earlier micro-batch had, which Spark's state
+    store remembers by id, and judges the rest.
+    """
+    curated = f"{out}/curated"
+    keys = ("batch_id", "event_id")
+    accepted = fraud.curated_logins(spark.createDataFrame([], schema), countries, keys).schema
+
+    def curate(batch: DataFrame, mb_id: int) -> None:
+        logins = fraud.curated_logins(batch, countries, keys)
+        first = F.min(F.struct("load_time", "batch_id", *[c for c in logins.columns if c not in ("load_time", "batch_id")]))
+        write_microbatch(logins.groupBy("event_id").agg(first.alias("r")).select(
+            *[F.col(f"r.{c}") for c in logins.columns]), curated, mb_id)
+
+    def judge(batch: DataFrame, mb_id: int) -> None:
+        _judge_by_day(batch.filter("login_status = 'FAILED'"), F.col("login_time"),
+                      lambda events: fraud.failed_login_bursts(events, burst, minutes), out, mb_id)
+
+    def judge_new() -> None:
+        # Only once something was curated: the file source needs the folder.
+        if not read_all(spark, curated, accepted).isEmpty():
+            _run(file_stream(spark, curated, accepted, None).dropDuplicates(["event_id"]), judge, f"{checkpoint}/judge")
+
+    # What a stopped run has curated is judged before newer files, so the earlier file wins.
+    judge_new()
+    _run(file_stream(spark, landing, schema, None), curate, f"{checkpoint}/curate")
+    judge_new()
+    return _current_flags(spark, out, accepted)
 
 
 def stream_impossible_travel(spark: SparkSession, landing: str, schema: StructType,
                              coords: DataFrame, out: str, checkpoint: str,
                              minutes: int = 30, km: float = 100.0) -> DataFrame:
     """Successive successful logins too far apart for the time between them."""
-    state_path, flags_path, groups_path = f"{out}/success", f"{out}/flags", f"{out}/groups"
-    raw_schema = spark.createDataFrame([], schema).select(*fraud.RAW_LOGIN_COLUMNS).schema
-    flag_cols = ["event_id", "customer_id", "login_time", "device_flag", "severity"]
-    flags_schema = spark.createDataFrame(
-        [], "event_id string, customer_id string, login_time string, device_flag string, "
-            "severity string, _bucket long").schema
-    groups_schema = spark.createDataFrame([], "customer_id string, _bucket long").schema
+    time = parse_us_minute("login_time")
 
-    def handle(batch: DataFrame, mb_id: int) -> None:
-        rows = (batch.select(*fraud.RAW_LOGIN_COLUMNS)
-                .filter((F.col("login_status") == "SUCCESS") & F.col("customer_id").isNotNull()
-                        & parse_us_minute("login_time").isNotNull()))
-        new = write_microbatch(rows, state_path, mb_id).withColumn("_ts", parse_us_minute("login_time"))
-        exact, needed = _touched(new, "_ts")
-        state = read_all(spark, state_path, raw_schema).filter(F.col("mb") <= mb_id).drop("mb")
-        cand = (state.withColumn("_bucket", _bucket(parse_us_minute("login_time")))
-                .join(needed, ["customer_id", "_bucket"], "left_semi").drop("_bucket"))
-        flags = (fraud.impossible_travel(cand, coords, minutes, km)
-                 .withColumn("_bucket", _bucket(parse_us_minute("login_time")))
-                 .join(exact, ["customer_id", "_bucket"], "left_semi").select(*flag_cols, "_bucket"))
-        write_microbatch(flags, flags_path, mb_id)
-        write_microbatch(exact, groups_path, mb_id)
+    def judge(batch: DataFrame, mb_id: int) -> None:
+        logins = batch.select(*fraud.RAW_LOGIN_COLUMNS).filter(
+            (F.col("login_status") == "SUCCESS") & F.col("customer_id").isNotNull() & time.isNotNull())
+        _judge_by_day(logins, time, lambda events: fraud.impossible_travel(events, coords, minutes, km), out, mb_id)
 
-    _run(file_stream(spark, landing, schema), handle, checkpoint)
-    return _current_groups(spark, flags_path, groups_path, flags_schema, groups_schema).select(*flag_cols)
+    _run(file_stream(spark, landing, schema, None), judge, checkpoint)
+    return _current_flags(spark, out, schema)
 
 
 def stream_unknown_device(spark: SparkSession, landing: str, schema: StructType,

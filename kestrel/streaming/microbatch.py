@@ -15,10 +15,10 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from kestrel.sources.tables import read_or_empty
 
 
-def write_microbatch(df: DataFrame, path: str, mb_id: int) -> DataFrame:
+def write_microbatch(df: DataFrame, path: str, mb_id: int, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Replace the rows of micro-batch ``mb_id`` in the table at ``path``."""
     target = f"{path}/mb={mb_id}"
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(target)
     return df.sparkSession.read.parquet(target)
 
 
