@@ -6,6 +6,8 @@ from pyspark.sql import Column, functions as F
 
 # A plain decimal number: optional sign, digits, optional point and fraction.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+# The same, with an exponent if there is one.
+NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Four groups of one to three digits joined by dots (no 0-255 bound).
 IPV4_LIKE_PATTERN = r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\z"
 # Integer text as stored in customer id columns.
@@ -31,9 +33,10 @@ def rounded_amount(c) -> Column:
 
 def after_last_comma_number(c) -> Column:
     """Number written after the last comma of a text (all of it if there is
-    none), outer blanks removed; null if it does not read as a number.  Used
+    none), outer blanks removed; null if it is not a number in digits.  Used
     for sales fields that spilled part of a neighbouring field."""
-    return F.trim(F.substring_index(_col(c), ",", -1)).try_cast("double")
+    text = F.trim(F.substring_index(_col(c), ",", -1))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def null_as_empty_concat(*parts) -> Column:
