@@ -2,12 +2,13 @@
 
 1. Every window of 20 words has an anchor: the ten words in it with the lowest
    hash.  Equal windows have equal anchors, so only windows whose anchor occurs
-   twice can repeat.  Windows in a row mostly share an anchor, and one row for
-   each such run, with its words, goes on.
-2. Windows that really occur twice are confirmed, with their first place.
-3. The runs that hold first places are compiled into automata, one for each group
-   of anchors.  All runs pass through the automaton of their own group, which
-   finds every occurrence.  Large groups are divided among several tasks.
+   twice can repeat.  Windows in a row mostly share an anchor and form a run.
+2. Equal runs are found by their hashes.  All but the first go as a whole.
+3. First runs can still have windows in common with other runs of the same anchor,
+   where texts were edited.  Such windows are confirmed, with their first place.
+4. The runs with these first places are compiled into automata, one for each group
+   of anchors.  All runs of the group pass through its automaton, which finds every
+   occurrence.  Large groups are divided among several tasks.
 """
 
 from __future__ import annotations
@@ -100,29 +101,74 @@ def _repeated_anchors(docs: DataFrame, window: int) -> HashFilter:
     return hash_filter(repeated, "anchor")
 
 
-def repeated_runs(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The runs of windows whose anchor occurs twice or more, with their words:
-    ``_doc``, ``_twin``, ``start``, ``anchor`` and ``passage``."""
-    repeated = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, window))
+def _spans(own: pd.DataFrame, found: AnchoredRuns, chosen: np.ndarray, window: int) -> pd.DataFrame:
+    """Document, ``start`` and ``end`` of the chosen runs, those that overlap as one."""
+    text, start = found.text[chosen], found.start[chosen]
+    end = start + found.windows[chosen] + window - 1
+    new = np.append(True, (np.diff(text) != 0) | (start[1:] > end[:-1]))
+    first, last = np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)) - 1
+    docs = own[["_doc", "_twin"]].iloc[text[first]]
+    return docs.assign(start=start[first], end=end[last])
 
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at = 0
-            for texts in text_slices(batch["text"], _RUN_CHARS):
-                own = batch.iloc[at:at + len(texts)]
-                at += len(texts)
-                found = anchored_runs(texts, window)
-                kept = np.flatnonzero(repeated.value.has(found.anchor.view(np.uint64)))
-                if not len(kept):
-                    continue
-                ends = found.first[kept] + found.windows[kept] + window - 1
-                yield pd.DataFrame({
-                    "_doc": own["_doc"].to_numpy()[found.text[kept]], "_twin": own["_twin"].to_numpy()[found.text[kept]],
-                    "start": found.start[kept], "anchor": found.anchor[kept],
-                    "passage": [b" ".join(found.words[a:b]).decode() for a, b in zip(found.first[kept].tolist(), ends.tolist())]})
 
-    return _with_order(docs).select("text", "_doc", "_twin").mapInPandas(
-        runs, f"{_PLACE}, anchor long, passage string")
+def divide_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """What repeats, by document, ``start`` and ``end`` (exclusive) in words.
+
+    Spans without a ``passage`` equal earlier ones as a whole.  The others are first
+    runs of windows, with their words and ``anchor``, that may share some windows.
+    """
+    spark = docs.sparkSession
+    ordered = _with_order(docs).select("text", "_doc", "_twin")
+    repeated = spark.sparkContext.broadcast(_repeated_anchors(docs, window))
+
+    def runs(batch: pd.DataFrame) -> Iterator[tuple[pd.DataFrame, AnchoredRuns, np.ndarray]]:
+        at = 0
+        for texts in text_slices(batch["text"], _RUN_CHARS):
+            found = anchored_runs(texts, window)
+            chosen = np.flatnonzero(repeated.value.has(found.anchor.view(np.uint64)))
+            if len(chosen):
+                yield batch.iloc[at:at + len(texts)], found, chosen
+            at += len(texts)
+
+    def passages(found: AnchoredRuns, chosen: np.ndarray) -> Iterator[bytes]:
+        ends = found.first[chosen] + found.windows[chosen] + window - 1
+        return (b" ".join(found.words[a:b]) for a, b in zip(found.first[chosen].tolist(), ends.tolist()))
+
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own, found, chosen in runs(batch):
+                digests = b"".join(map(xxhash.xxh3_128_digest, passages(found, chosen)))
+                keys = np.frombuffer(digests, "<i8").reshape(-1, 2)
+                rows = own[["_doc", "_twin"]].iloc[found.text[chosen]].assign(
+                    start=found.start[chosen], anchor=found.anchor[chosen], key=keys[:, 0], check=keys[:, 1])
+                yield rows.sort_values(["_doc", "_twin", "start"]).drop_duplicates(["key", "check"])
+
+    first = write_table(ordered.mapInPandas(hashed, f"{_PLACE}, anchor long, key long, check long")
+                        .groupBy("anchor", "key", "check").agg(F.min(F.struct("_doc", "_twin", "start")).alias("first"))
+                        .select("anchor", "first.*"), work_path(spark, "first"))
+    shared = first.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor", F.lit(True).alias("open"))
+    of_doc = write_table(first.join(shared, "anchor", "left").groupBy("_doc", "_twin").agg(
+        F.collect_list("start").alias("firsts"), F.collect_list(F.when(F.col("open"), F.col("start"))).alias("open")),
+        work_path(spark, "first_by_document"))
+
+    def divided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own, found, chosen in runs(batch):
+                sizes = lambda name: np.array([0 if x is None else len(x) for x in own[name]], np.int64)
+                places = lambda name: (np.repeat(np.arange(len(own)), sizes(name)) << 32) + np.concatenate(
+                    [np.zeros(0, np.int64), *(x for x in own[name] if x is not None)]).astype(np.int64)
+                run = (found.text[chosen] << 32) + found.start[chosen]
+                copies = chosen[~np.isin(run, places("firsts"))]
+                if len(copies):
+                    yield _spans(own, found, copies, window).assign(anchor=None, passage=None)
+                left = chosen[np.isin(run, places("open"))]
+                if len(left):
+                    rows = own[["_doc", "_twin"]].iloc[found.text[left]]
+                    yield rows.assign(start=found.start[left], end=found.start[left] + found.windows[left] + window - 1,
+                                      anchor=found.anchor[left], passage=[p.decode() for p in passages(found, left)])
+
+    return ordered.join(of_doc, ["_doc", "_twin"], "left").mapInPandas(
+        divided, f"{_PLACE}, end int, anchor long, passage string")
 
 
 def confirm_windows(runs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -229,9 +275,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     follows from the texts; fully repeated rows are one document.
     """
     spark = docs.sparkSession
-    runs = write_table(repeated_runs(docs, window), work_path(spark, "runs"))
+    spans = write_table(divide_repeats(docs, window), work_path(spark, "spans"))
+    runs = spans.where("passage is not null").drop("end")
     first = write_table(confirm_windows(runs, window), work_path(spark, "windows"))
-    removed = write_table(later_occurrences(runs, first, window).groupBy("_doc", "_twin").agg(
+    later = later_occurrences(runs, first, window).union(spans.where("passage is null").drop("anchor", "passage"))
+    removed = write_table(later.groupBy("_doc", "_twin").agg(
         F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends")), work_path(spark, "repeats"))
 
     @F.pandas_udf("kept string, n_words long, n_removed long")
