@@ -150,14 +150,18 @@ def _age_band(age) -> F.Column:
             .otherwise("50 and above"))
 
 
+def customer_attributes(customers: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """What the customer report says of a customer (``_dim_key``) besides the sales."""
+    return customers.select(
+        F.col("customer_key").alias("_dim_key"), "customer_number",
+        null_as_empty_concat("first_name", F.lit(" "), "last_name").alias("customer_name"),
+        (F.year(F.lit(as_of)) - F.year("birthdate")).cast("int").alias("age"))
+
+
 def customer_report(sales: DataFrame, customers: DataFrame,
                     as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """One row per customer: age band, segment, orders, sales, recency, averages."""
-    as_of_col = F.lit(as_of)
-    dim = customers.select(
-        F.col("customer_key").alias("_dim_key"), "customer_number",
-        null_as_empty_concat("first_name", F.lit(" "), "last_name").alias("customer_name"),
-        (F.year(as_of_col) - F.year("birthdate")).cast("int").alias("age"))
+    dim = customer_attributes(customers, as_of)
     facts = _dated(sales)
     joined = facts.join(dim, facts["customer_key"] == dim["_dim_key"], "left")
     grouped = (joined.groupBy("_dim_key", "customer_number", "customer_name", "age")
@@ -167,14 +171,19 @@ def customer_report(sales: DataFrame, customers: DataFrame,
                     F.countDistinct("product_key").alias("total_products"),
                     F.min("order_date").alias("_first"),
                     F.max("order_date").alias("last_order")))
+    return customer_report_columns(grouped, as_of)
+
+
+def customer_report_columns(totals: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """The customer report from each customer's attributes and totals."""
     span = month_diff("_first", "last_order").cast("int")
     sales_d = F.col("total_sales").cast("double")
-    return grouped.select(
+    return totals.select(
         F.col("_dim_key").alias("customer_key"), "customer_number", "customer_name", "age",
         _age_band(F.col("age")).alias("age_seg"),
         segment(span, F.col("total_sales")).alias("cus_seg"),
         "total_order", "total_sales", "total_quantity", "total_products", "last_order",
-        month_diff("last_order", as_of_col).cast("int").alias("recency"),
+        month_diff("last_order", F.lit(as_of)).cast("int").alias("recency"),
         F.try_divide(sales_d, F.col("total_order")).alias("avg_sale"),
         F.when(span == 0, F.lit(0.0)).otherwise(F.try_divide(sales_d, span)).alias("avg_month_sales"),
         span.alias("cus_span"))
@@ -185,28 +194,40 @@ def product_segment(total_sales) -> F.Column:
             .when(total_sales >= 10000, "Mid Range").otherwise("Low Performance"))
 
 
+def product_attributes(products: DataFrame) -> DataFrame:
+    """What the product report says of a product (``_dim_key``) besides the sales."""
+    return products.select(F.col("product_key").alias("_dim_key"), "product_name", "category", "subcategory", "cost")
+
+
+def unit_price() -> F.Column:
+    """Price of one piece; null where the quantity is 0."""
+    return F.when(F.col("quantity") != 0, F.col("sales_amount") / F.col("quantity"))
+
+
 def product_report(sales: DataFrame, products: DataFrame,
                    as_of: dt.date = REPORT_AS_OF) -> DataFrame:
     """One row per product: lifespan, recency, class, orders, customers, prices."""
-    as_of_col = F.lit(as_of)
-    dim = products.select(F.col("product_key").alias("_dim_key"), "product_name",
-                          "category", "subcategory", "cost")
+    dim = product_attributes(products)
     facts = _dated(sales)
     joined = facts.join(dim, facts["product_key"] == dim["_dim_key"], "left")
-    unit_price = F.when(F.col("quantity") != 0, F.col("sales_amount") / F.col("quantity"))
     grouped = (joined.groupBy("_dim_key", "product_name", "category", "subcategory", "cost")
                .agg(F.min("order_date").alias("_first"), F.max("order_date").alias("last_order"),
                     F.countDistinct("order_number").alias("total_order"),
                     F.countDistinct("customer_key").alias("cus"),
                     F.sum("sales_amount").alias("total_sales"),
                     F.sum("quantity").cast("long").alias("quan_sold"),
-                    F.avg(unit_price).alias("_avg_price")))
+                    F.avg(unit_price()).alias("_avg_price")))
+    return product_report_columns(grouped, as_of)
+
+
+def product_report_columns(totals: DataFrame, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+    """The product report from each product's attributes and totals."""
     span = month_diff("_first", "last_order").cast("int")
     sales_d = F.col("total_sales").cast("double")
-    return grouped.select(
+    return totals.select(
         F.col("_dim_key").alias("product_key"), "product_name", "category", "subcategory",
         F.col("cost").cast("int").alias("cost"), "last_order",
-        month_diff("last_order", as_of_col).cast("int").alias("recency"),
+        month_diff("last_order", F.lit(as_of)).cast("int").alias("recency"),
         product_segment(F.col("total_sales")).alias("prod_seg"),
         span.alias("life_span"), "total_order", "total_sales", "quan_sold", "cus",
         F.round(F.col("_avg_price"), 2).cast("double").alias("avg_selling_price"),

@@ -40,7 +40,8 @@ def file_stream(spark: SparkSession, landing: str, schema: StructType, files_at_
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Let ``handler`` take in everything that is new, then stop."""
     query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_available(query)
@@ -58,7 +59,7 @@ def stream_customer_history(spark: SparkSession, changes_landing: str, changes_s
     def handle(batch: DataFrame, mb_id: int) -> None:
         apply_captures(history, batch, folder)
 
-    _run(file_stream(spark, changes_landing, changes_schema), handle, checkpoint)
+    run_stream(file_stream(spark, changes_landing, changes_schema), handle, checkpoint)
     return apply_captures(history, spark.createDataFrame([], changes_schema), folder).select(*HISTORY_COLUMNS)
 
 
@@ -77,7 +78,7 @@ def stream_transaction_flags(spark: SparkSession, landing: str, schema: StructTy
         earlier = read_before(spark, out, flagged.schema, mb_id)
         write_microbatch(rows_to_insert(flagged, earlier, ["txn_id", "flag"]), out, mb_id)
 
-    _run(file_stream(spark, landing, schema), handle, checkpoint)
+    run_stream(file_stream(spark, landing, schema), handle, checkpoint)
     empty = spark.createDataFrame([], schema).withColumn("flag", F.lit("")).withColumn("severity", F.lit(""))
     return read_all(spark, out, empty.select(*fraud.TXN_FLAG_COLUMNS).schema).select(*fraud.TXN_FLAG_COLUMNS)
 
@@ -139,11 +140,11 @@ def stream_failed_login_burst(spark: SparkSession, landing: str, schema: StructT
     def judge_new() -> None:
         # Only once something was curated: the file source needs the folder.
         if not read_all(spark, curated, accepted).isEmpty():
-            _run(file_stream(spark, curated, accepted, None).dropDuplicates(["event_id"]), judge, f"{checkpoint}/judge")
+            run_stream(file_stream(spark, curated, accepted, None).dropDuplicates(["event_id"]), judge, f"{checkpoint}/judge")
 
     # What a stopped run has curated is judged before newer files, so the earlier file wins.
     judge_new()
-    _run(file_stream(spark, landing, schema, None), curate, f"{checkpoint}/curate")
+    run_stream(file_stream(spark, landing, schema, None), curate, f"{checkpoint}/curate")
     judge_new()
     return _current_flags(spark, out, accepted)
 
@@ -159,7 +160,7 @@ def stream_impossible_travel(spark: SparkSession, landing: str, schema: StructTy
             (F.col("login_status") == "SUCCESS") & F.col("customer_id").isNotNull() & time.isNotNull())
         _judge_by_day(logins, time, lambda events: fraud.impossible_travel(events, coords, minutes, km), out, mb_id)
 
-    _run(file_stream(spark, landing, schema, None), judge, checkpoint)
+    run_stream(file_stream(spark, landing, schema, None), judge, checkpoint)
     return _current_flags(spark, out, schema)
 
 
@@ -180,7 +181,7 @@ def stream_unknown_device(spark: SparkSession, landing: str, schema: StructType,
         flags = fraud.unknown_device_logins(stored.drop("mb") if "mb" in stored.columns else stored, known)
         write_microbatch(flags, flags_path, mb_id)
 
-    _run(file_stream(spark, landing, schema), handle, checkpoint)
+    run_stream(file_stream(spark, landing, schema), handle, checkpoint)
     empty = (spark.createDataFrame([], raw_schema).withColumn("device_flag", F.lit(""))
              .withColumn("severity", F.lit("")).select(*fraud.LOGIN_FLAG_COLUMNS))
     return read_all(spark, flags_path, empty.schema).select(*fraud.LOGIN_FLAG_COLUMNS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kestrel.plans import fraud
 from kestrel.session import work_path
+from kestrel.sources.tables import read_table
 from kestrel.streaming import jobs
 from tests.compare import assert_same_rows, spark_rows
 
@@ -79,3 +80,18 @@ def test_only_days_near_new_events_are_read(spark, logins):
     for mb_id, day in enumerate(("02/01", "02/02", "02/03")):
         jobs._judge_by_day(valid.filter(F.col("login_time").startswith(day)), time, rule, out, mb_id)
     assert seen == [{"02/01"}, {"02/01", "02/02"}, {"02/02", "02/03"}]
+
+
+def test_reports_in_portions_equal_full_reports(spark, odd):
+    from kestrel.plans import sales
+    from kestrel.streaming.reports import stream_sales_reports
+    lines, customers, products = (read_table(spark, odd, t) for t in ("order_fact", "shopper_dim", "product_dim"))
+    landing, out, checkpoint = (work_path(spark, n) for n in ("landing", "reports", "checkpoint"))
+    portion = F.pmod(F.hash("order_number", "product_key"), F.lit(3))
+    for i in range(3):
+        lines.where(portion == i).coalesce(1).write.mode("append").parquet(landing)
+        by_customer, by_product = stream_sales_reports(spark, landing, lines.schema, customers, products, out, checkpoint)
+        if i == 1:
+            assert_same_rows(spark_rows(by_customer), spark_rows(sales.customer_report(lines.where(portion < 2), customers)))
+    assert_same_rows(spark_rows(by_customer), spark_rows(sales.customer_report(lines, customers)))
+    assert_same_rows(spark_rows(by_product), spark_rows(sales.product_report(lines, products)))
