@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.copies import expand_counts
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table, write_table
 
@@ -28,8 +29,9 @@ _RECORDS = ("record_id string, record_type string, concurrent_to string, refers_
 _ROWS_AT_ONCE = 256
 
 
-def _record_id(kind: str, page_id: Column, digest: Column) -> Column:
-    name = F.md5(F.concat_ws("/", F.lit(kind), page_id.cast("string"), digest))
+def _record_id(kind: str, page: Column, digest: Column) -> Column:
+    known = lambda name: F.coalesce(page[name].cast("string"), F.lit("-"))
+    name = F.md5(F.concat_ws("/", F.lit(kind), known("page_id"), digest, known("url")))
     return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(name, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
 
@@ -45,9 +47,10 @@ def write_captures(pages: DataFrame, path: str, captured_at: datetime | None = N
     """Write ``pages`` (``page_id``, ``url``, ``html``) as gzipped WARC files.
 
     Of the pages with equal html of at least ``min_revisit_bytes`` bytes, the one
-    with the largest ``page_id`` is stored and the others revisit it.  Null html
-    is an empty payload; a null url is left out; white space in an url becomes
-    ``%20``.
+    with the largest ``page_id`` (then the greatest url) is stored and the others
+    revisit it.  Null html is an empty payload; a null url is left out; white space
+    in an url becomes ``%20``.  A fully repeated row is written each time, with the
+    same record ids.
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"),
@@ -56,22 +59,22 @@ def write_captures(pages: DataFrame, path: str, captured_at: datetime | None = N
     digest = F.sha1(F.col("html").cast("binary"))
     stored = write_table(
         pages.where(F.octet_length("html") >= min_revisit_bytes).groupBy(digest.alias("same_digest"))
-        .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies")).where("copies > 1")
+        .agg(F.max(F.struct("page_id", "url")).alias("stored"), F.count("*").alias("copies")).where("copies > 1")
         .drop("copies"), work_path(spark, "stored"))
     page = (pages.withColumn("digest", digest).join(stored, F.col("digest") == F.col("same_digest"), "left")
-            .withColumn("revisit", F.coalesce(F.col("page_id") != F.col("stored_id"),
-                                              F.col("stored_id").isNotNull())))
-    own_id = _record_id("capture", F.col("page_id"), F.col("digest"))
+            .withColumn("page", F.struct("page_id", "url"))
+            .withColumn("revisit", F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("page"))))
+    own_id = _record_id("capture", F.col("page"), F.col("digest"))
     date = (captured_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     common = {"WARC-Date": date, "WARC-Target-URI": F.col("url")}
     host = F.coalesce(F.regexp_extract("url", "^[a-z]+://([^/]*)", 1), F.lit(""))
     request = _record(
-        {"WARC-Type": "request", "WARC-Record-ID": _record_id("request", F.col("page_id"), F.col("digest")), **common,
+        {"WARC-Type": "request", "WARC-Record-ID": _record_id("request", F.col("page"), F.col("digest")), **common,
          "WARC-Concurrent-To": own_id, "Content-Type": "application/http; msgtype=request"},
         F.concat(F.lit("GET / HTTP/1.1\r\nHost: "), host, F.lit(_END)))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                     F.octet_length("html").cast("string"), F.lit(_END))
-    refers = F.when(F.col("revisit"), _record_id("capture", F.col("stored_id"), F.col("digest")))
+    refers = F.when(F.col("revisit"), _record_id("capture", F.col("stored"), F.col("digest")))
     capture = _record(
         {"WARC-Type": F.when(F.col("revisit"), "revisit").otherwise("response"), "WARC-Record-ID": own_id, **common,
          "WARC-Profile": F.when(F.col("revisit"), _SAME_PAYLOAD), "WARC-Refers-To": refers,
@@ -79,9 +82,9 @@ def write_captures(pages: DataFrame, path: str, captured_at: datetime | None = N
          "Content-Type": "application/http; msgtype=response"},
         F.when(F.col("revisit"), head).otherwise(F.concat(head, "html")))
     fields = F.concat_ws("\r\n", F.concat(F.lit("page-id: "), F.col("page_id").cast("string")),
-                         F.when(F.col("revisit"), F.concat(F.lit("refers-to-page: "), F.col("stored_id").cast("string"))))
+                         F.when(F.col("revisit"), F.concat(F.lit("refers-to-page: "), F.col("stored.page_id").cast("string"))))
     metadata = _record(
-        {"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", F.col("page_id"), F.col("digest")), **common,
+        {"WARC-Type": "metadata", "WARC-Record-ID": _record_id("metadata", F.col("page"), F.col("digest")), **common,
          "WARC-Concurrent-To": own_id, "Content-Type": "application/warc-fields"}, fields)
     (page.select(F.concat_ws(_END, request, capture, metadata))
      .write.option("lineSep", _END).option("compression", "gzip").text(path))
@@ -149,7 +152,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``response`` (or revisit) and ``metadata``, each null where there is none.
 
     Should several records of one kind name the same capture, the one with the
-    largest record id is shown; ``n_records`` counts all.
+    largest record id is shown; ``n_records`` counts all, and ``copies`` the
+    responses or revisits among them.
     """
     of = lambda *kinds: F.max(F.when(F.col("record_type").isin(*kinds), F.struct(
         "record_id", "record_type", "refers_to", "target_uri", "payload_digest", "payload_bytes",
@@ -157,17 +161,16 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     return (records.where(F.col("record_type").isin("request", "response", "revisit", "metadata"))
             .groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))
             .agg(of("request").alias("request"), of("response", "revisit").alias("response"),
-                 of("metadata").alias("metadata"), F.count("*").alias("n_records")))
+                 of("metadata").alias("metadata"), F.count("*").alias("n_records"),
+                 F.count_if(F.col("record_type").isin("response", "revisit")).alias("copies")))
 
 
 def run_page_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Write all pages as web archives, read them back and list every capture.
-
-    A page that is repeated with the same id and html is one capture.
-    """
+    """Write all pages as web archives, read them back and list every capture:
+    one row for each page row, also where rows are repeated."""
     path = work_path(spark, "warc")
     write_captures(read_table(spark, root, "pages"), path)
     field = lambda name: F.get_json_object("metadata.fields", f"$.{name}").cast("long")
-    return assemble_captures(read_records(spark, path, payloads=False)).select(
+    return expand_counts(assemble_captures(read_records(spark, path, payloads=False)).select(
         field("page-id").alias("page_id"), "response.payload_bytes", "response.payload_digest",
-        "response.record_type", field("refers-to-page").alias("refers_to"))
+        "response.record_type", field("refers-to-page").alias("refers_to"), "copies"), "copies")
