@@ -23,7 +23,9 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kestrel.llm.batches import text_slices
-from kestrel.llm.words import RUN_CHARS, byte_letters, distinct_words, sums_by_text, take_runs
+from kestrel.llm.words import byte_letters, distinct_words, sums_by_text, take_runs
 from kestrel.session import work_path
 from kestrel.sources.tables import read_table
 
@@ -41,30 +43,60 @@ VOCABULARY = "byte_bpe_50k.json"
 BLOCK_IDS = 1024
 PACKED_SHARE = 0.97
 END_ID = 0
+# Words whose ids a Python worker remembers, and bytes of text in a file.
+KNOWN_WORDS = 500_000
+MAX_FILE_TEXT = 256 << 20
+_RUN_CHARS = 3_000_000
+_BYTE_LETTERS = dict(enumerate(byte_letters()))
 _HEAD, _TAIL, _MAGIC = "<3I", ">2qI4s", b"TOKB"
 _TAIL_SIZE = struct.calcsize(_TAIL)
 
 
-def encode_texts(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and each text's number of ids.
-
-    Every distinct word is given to the tokenizer's model once.
-    """
-    specials = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
-    codes, distinct, sizes = distinct_words(texts, list(specials))
-    encoded = [word.encode("utf-8", "replace") for word in distinct]
-    letters = b"".join(encoded).decode("latin-1").translate(dict(enumerate(byte_letters())))
-    tokenize, flat, lengths, at = tokenizer.model.tokenize, [], [], 0
-    for word, raw in zip(distinct, encoded):
-        if word in specials:
-            ids = [specials[word]]
+class WordEncoder:
+    """Token ids of words.  The model sees a word once; of the words met first, up
+    to ``max_words`` are remembered for later texts."""
+
+    def __init__(self, tokenizer: Tokenizer, max_words: int = KNOWN_WORDS):
+        self._model, self._max_words = tokenizer.model, max_words
+        self.specials = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._numbers: dict[str, int] = {}
+        self._ids, self._lengths = array("I"), array("I")
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of distinct words in a row, and each word's number of ids."""
+        known, held = len(self._lengths), len(self._ids)
+        numbers = np.fromiter((self._numbers.get(w, -1) for w in words), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = known + np.arange(len(new))
+        encoded = [words[i].encode("utf-8", "replace") for i in new.tolist()]
+        letters = b"".join(encoded).decode("latin-1").translate(_BYTE_LETTERS)
+        tokenize, at = self._model.tokenize, 0
+        for i, raw in zip(new.tolist(), encoded):
+            special = self.specials.get(words[i])
+            ids = [t.id for t in tokenize(letters[at:at + len(raw)])] if special is None else [special]
+            at += len(raw)
+            self._ids.extend(ids)
+            self._lengths.append(len(ids))
+        lengths = np.array(self._lengths, np.int64)
+        found = take_runs(np.array(self._ids, np.uint32), lengths, numbers), lengths[numbers]
+        if len(self._lengths) <= self._max_words:
+            self._numbers.update(zip((words[i] for i in new.tolist()), numbers[new].tolist()))
         else:
-            ids = [token.id for token in tokenize(letters[at:at + len(raw)])]
-        at += len(raw)
-        flat += ids
-        lengths.append(len(ids))
-    lengths = np.array(lengths, np.int64)
-    return take_runs(np.array(flat, np.uint32), lengths, codes), sums_by_text(lengths[codes], sizes)
+            del self._lengths[known:], self._ids[held:]
+        return found
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder of a Python worker, which keeps it from task to task."""
+    return WordEncoder(Tokenizer.from_file(vocabulary))
+
+
+def encode_texts(texts: list[str], encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in a row, and each text's number of ids."""
+    codes, distinct, sizes = distinct_words(texts, list(encoder.specials))
+    ids, lengths = encoder.encode(distinct)
+    return take_runs(ids, lengths, codes), sums_by_text(lengths[codes], sizes)
 
 
 def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]:
@@ -82,7 +114,9 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     parts: list[bytes] = [b""] * len(padded)
     for width in np.unique(widths[widths > 0]).tolist():
         own = np.flatnonzero(widths == width)
-        bits = (above[own][:, :, None] >> np.arange(width, dtype=np.uint32)).astype(np.uint8) & 1
+        kind = "<u2" if width <= 16 else "<u4"
+        bits = np.unpackbits(above[own].astype(kind).view(np.uint8), axis=1, bitorder="little")
+        bits = bits.reshape(len(own), BLOCK_IDS, -1)[:, :, :width]
         packed = np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little")
         for i, row in zip(own.tolist(), packed):
             parts[i] = row.tobytes()
@@ -101,9 +135,10 @@ def unpack_blocks(starts, lowest, counts, widths, data: bytes, n_ids: int) -> np
         own = np.flatnonzero(widths == width)
         size = BLOCK_IDS * width // 8
         packed = raw[starts[own].astype(np.int64)[:, None] + np.arange(size)]
-        bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(own), BLOCK_IDS, width)
-        for bit in range(width):
-            above[own] |= bits[:, :, bit].astype(np.uint32) << np.uint32(bit)
+        kind, whole = ("<u2", 16) if width <= 16 else ("<u4", 32)
+        bits = np.zeros((len(own), BLOCK_IDS, whole), np.uint8)
+        bits[:, :, :width] = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(own), BLOCK_IDS, width)
+        above[own] = np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little").view(kind)
     for i in np.flatnonzero(counts).tolist():
         at, n = int(starts[i]) + BLOCK_IDS * int(widths[i]) // 8, int(counts[i])
         places = np.frombuffer(data, "<u2", n, at)
@@ -141,14 +176,14 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     and empty texts have it alone.  Documents without an id come first.
     """
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_file(vocabulary)
+        encoder = word_encoder(vocabulary)
         starts, end, total = [], 0, 0
         for batch in batches:
             at = 0
-            for run in text_slices(batch["text"], RUN_CHARS):
+            for run in text_slices(batch["text"], _RUN_CHARS):
                 own = batch["doc_id"].iloc[at:at + len(run)]
                 at += len(run)
-                ids, sizes = encode_texts(run, tokenizer)
+                ids, sizes = encode_texts(run, encoder)
                 chunk = pack_chunk(own.tolist(), sizes + 1, np.insert(ids, np.cumsum(sizes), end_id))
                 starts.append(end)
                 end += len(chunk) + 1
@@ -159,7 +194,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
             yield pd.DataFrame({"part": [np.array(starts, "<u8").tobytes() + tail]})
 
     order = F.col("doc_id").asc_nulls_first()
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(order, F.xxhash64("text"))
+    # A file is read as one value, so it must stay far below 2 GB.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    usual = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = [size // MAX_FILE_TEXT + 1] if size // MAX_FILE_TEXT >= usual else []
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(*parts, order, F.xxhash64("text"))
      .sortWithinPartitions(order, F.xxhash64("text")).mapInPandas(chunks, "part binary")
      .select(F.col("part").cast("string")).write.text(path))
 
@@ -193,7 +232,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     begins = files.select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("begin"))
     return (files.select("part", "content")
             .mapInPandas(documents, "doc_id long, part long, start long, n_tokens long, ids binary, ids_crc32 long")
-            .join(F.broadcast(begins), "part")
+            .join(begins, "part")
             .select("doc_id", (F.col("start") + F.col("begin")).alias("start"), "n_tokens", "ids", "ids_crc32"))
 
 
