@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from kestrel.functions.dates import parse_iso_second
+from kestrel.functions.geo import EARTH_RADIUS_KM, haversine_km
 from kestrel.operators.histogram import equal_width_histogram, gaussian_kde
 from kestrel.operators.keys import dense_key
 from kestrel.operators.profile import missing_counts, missing_percent, preview, table_info
 from kestrel.operators.quantiles import exact_order_statistics
 from kestrel.operators.ranking import top_k
 from kestrel.operators.sampling import exact_sample
+from kestrel.session import work_path
 from kestrel.sources.headed import load_headed
 from kestrel.sources.tables import read_table, write_table
 
@@ -248,12 +250,52 @@ def geo_density(df: DataFrame, cell_deg: float = 0.5) -> DataFrame:
         F.count(F.lit(1)).alias("accidents"))
 
 
+def _cells_around(lat: str, lng: str, reach_km: float) -> Column:
+    """Cells of a tenth of a degree whose centres may lie within ``reach_km`` of a point."""
+    reach = math.degrees(reach_km / EARTH_RADIUS_KM)
+    first = F.greatest(F.floor((F.col(lat) - reach) * 10 - 0.5), F.lit(-900))
+    last = F.least(F.ceil((F.col(lat) + reach) * 10 - 0.5), F.lit(899))
+    # The circle is widest, in degrees, a little nearer to the pole than its centre.
+    width = F.degrees(F.asin(F.lit(math.sin(math.radians(reach))) / F.cos(F.radians(F.col(lat)))))
+    round_pole = (F.abs(F.col(lat)) + reach >= 89.9) | (width > 179)
+    around = F.when(round_pole, F.sequence(F.lit(-1800), F.lit(1799))).otherwise(F.transform(
+        F.sequence(F.floor((F.col(lng) - width) * 10 - 0.5), F.ceil((F.col(lng) + width) * 10 - 0.5)),
+        lambda j: (F.pmod(j + 1800, F.lit(3600)) - 1800).cast("int")))
+    return F.transform(F.sequence(first, last), lambda i: F.struct(i.cast("int").alias("cell_lat"), around.alias("cell_lngs")))
+
+
+def heat_map(df: DataFrame, reach_km: float = 25.0, least_heat: float = 1e-6) -> DataFrame:
+    """Smooth density of report locations on cells of a tenth of a degree.
+
+    A report adds ``(1 - (d / reach_km)^2)^2`` to every cell whose centre is ``d`` km
+    away, if ``d`` is below ``reach_km``.  Reports at one point are counted before
+    they are spread, and each task adds up its own cells before the shuffle.
+    """
+    points = (df.filter(F.col("start_lat").between(-90, 90) & F.col("start_lng").between(-180, 180))
+              .groupBy("start_lat", "start_lng").agg(F.count(F.lit(1)).alias("reports")))
+    near = (points.withColumn("row", F.explode(_cells_around("start_lat", "start_lng", reach_km)))
+            .select("*", F.col("row.cell_lat").alias("cell_lat"), F.explode("row.cell_lngs").alias("cell_lng")))
+    part = haversine_km("start_lat", "start_lng", (F.col("cell_lat") + 0.5) / 10, (F.col("cell_lng") + 0.5) / 10) / reach_km
+    heat = F.when(part < 1, F.col("reports") * F.pow(1 - part * part, 2))
+    return near.groupBy("cell_lat", "cell_lng").agg(F.sum(heat).alias("heat")).filter(F.col("heat") > least_heat)
+
+
+def accident_heat_map(df: DataFrame, folder: str) -> DataFrame:
+    """The heat map with each cell's share of the greatest heat, ``intensity``."""
+    cells = write_table(heat_map(df), folder)
+    return cells.withColumn("intensity", F.col("heat") / F.lit(cells.agg(F.max("heat")).first()[0]))
+
+
 # ---------------------------------------------------------------- entry points
 
 def _crashes(spark, root):
     return read_table(spark, root, "crash_reports")
 
 
+def run_accident_heat_map(spark: SparkSession, root: str) -> DataFrame:
+    return accident_heat_map(_crashes(spark, root), work_path(spark, "heat_map"))
+
+
 def run_crash_preview(spark: SparkSession, root: str) -> DataFrame:
     return preview(_crashes(spark, root), 5)
 
