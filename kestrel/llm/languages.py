@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,29 +30,48 @@ VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN = "und"
 MAX_TRAINING_ROWS = 5_000
 ROUNDS = 3
-MAX_PIECE_CHARS = 8
+# Longer words are judged like all others, but nothing is learnt from them.
+MAX_TRAINING_CHARS = 40
 _WORD_START = "▁"
-# Longer runs of letters count as several words.
-_WORD = re.compile(r"[^\W\d_]{1,24}")
+_WORD = re.compile(r"[^\W\d_]+")
+# Words of similar length are taken together, up to so many letters; long ones singly.
+_LETTERS_AT_ONCE = 1_000_000
+_LONG_WORD = 100
 _BASE = np.uint64(0x100000001B3)
 _UNSEEN = 1e-8
+_SCALE_EVERY = 8
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """Hashes of the vocabulary's pieces of letters, and the length of the longest."""
+
+    hashes: np.ndarray
+    max_chars: int
+
+    def table(self) -> KeyTable:
+        return KeyTable(self.hashes, np.arange(len(self.hashes)))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Pieces by hash, and their probability in each language (pieces x languages)."""
+    """The pieces, and their probability in each language (pieces x languages)."""
 
     languages: list[str]
-    pieces: np.ndarray
+    pieces: Pieces
     probabilities: np.ndarray
 
 
-def load_pieces(path: str, max_chars: int = MAX_PIECE_CHARS) -> np.ndarray:
-    """Hashes of the vocabulary's pieces of letters, in lower case."""
+def load_pieces(path: str) -> Pieces:
+    """The vocabulary's pieces of letters, in lower case."""
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    kept = sorted(p for p in pieces if len(p) <= max_chars and p.replace(_WORD_START, "", 1).isalpha())
-    return np.unique(np.array([_hash(p) for p in kept], np.uint64))
+    return pieces_of(p for p in pieces if p.replace(_WORD_START, "", 1).isalpha())
+
+
+def pieces_of(pieces: Iterable[str]) -> Pieces:
+    pieces = list(pieces)
+    return Pieces(np.unique(np.array([_hash(p) for p in pieces], np.uint64)), max(map(len, pieces), default=1))
 
 
 def _hash(piece: str) -> int:
@@ -70,7 +89,8 @@ class Segmentations:
     of length, so those that reach a position are the first ones.
     """
 
-    def __init__(self, words: list[str], table: KeyTable, max_chars: int = MAX_PIECE_CHARS):
+    def __init__(self, words: list[str], table: KeyTable, max_chars: int):
+        self.max_chars = max_chars
         marked = [_WORD_START + w for w in words]
         lengths = np.array([len(w) for w in marked], np.int64)
         self.order = np.argsort(-lengths, kind="stable")
@@ -102,10 +122,25 @@ class Segmentations:
         return reached
 
     def log_probabilities(self, probabilities: np.ndarray) -> np.ndarray:
-        """Log probability of every word in every language."""
-        whole = self.forward(probabilities)[self.lengths, np.arange(len(self.order))]
-        result = np.empty_like(whole)
-        result[self.order] = np.log(whole)
+        """Log probability of every word in every language.
+
+        Only the beginnings that a piece can still follow are kept, and they are
+        scaled on the way, so the sums of long words don't vanish.
+        """
+        shape = len(self.order), probabilities.shape[1]
+        kept, scale, result = [np.ones(shape)], np.zeros(shape), np.empty(shape)
+        for end, own in enumerate(self.steps, 1):
+            reach = len(own[0][1])
+            now = np.zeros((reach, shape[1]))
+            for back, (_, pieces) in enumerate(own, 1):
+                some = np.arange(reach) if back == 1 else np.flatnonzero(pieces >= 0)
+                now[some] += kept[-back][some] * self._weight(probabilities, pieces[some], back == 1)
+            done = np.flatnonzero(self.lengths[:reach] == end)
+            result[self.order[done]] = np.log(now[done]) + scale[done]
+            kept = [*kept[1 - self.max_chars:], now] if self.max_chars > 1 else [now]
+            if end % _SCALE_EVERY == 0:
+                scale[:reach] += np.log(now)
+                kept = [before[:reach] / now for before in kept]
         return result
 
     def expected_counts(self, probabilities: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -124,31 +159,32 @@ class Segmentations:
         return counts
 
 
-def train_languages(docs: DataFrame, pieces: np.ndarray, max_rows: int = MAX_TRAINING_ROWS,
+def train_languages(docs: DataFrame, pieces: Pieces, max_rows: int = MAX_TRAINING_ROWS,
                     rounds: int = ROUNDS) -> LanguageModel:
     """Piece probabilities of every ``lang`` of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     About ``max_rows`` documents are used, an even choice by a hash of the id.
     Rows with a null language or text are left out.  Every round counts in
-    parallel over the distinct words; the sums have one row for each piece and
-    language.
+    parallel over the distinct words of up to ``MAX_TRAINING_CHARS`` letters; the
+    sums have one row for each piece and language.
     """
     spark = docs.sparkSession
     known = docs.where("lang is not null and text is not null")
     total = known.count()
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(total, 1))) < max_rows)
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{1,24}"), F.lit(0))
+    found = F.filter(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)),
+                     lambda word: F.length(word) <= MAX_TRAINING_CHARS)
     words = write_table(chosen.select("lang", F.explode(found).alias("word")).groupBy("lang", "word").agg(
         F.count("*").alias("times")), work_path(spark, "words"))
     languages = [r.lang for r in words.select("lang").distinct().orderBy("lang").collect()]
-    probabilities = np.full((len(pieces), len(languages)), 1 / max(len(pieces), 1))
+    probabilities = np.full((len(pieces.hashes), len(languages)), 1 / max(len(pieces.hashes), 1))
     for _ in range(rounds if languages else 0):
         def expected(batches: Iterator[pd.DataFrame], now: np.ndarray = probabilities) -> Iterator[pd.DataFrame]:
-            table, counts = KeyTable(pieces, np.arange(len(pieces))), np.zeros_like(now)
+            table, counts = pieces.table(), np.zeros_like(now)
             for batch in batches:
                 times = np.zeros((len(batch), len(languages)))
                 times[np.arange(len(batch)), pd.Index(languages).get_indexer(batch["lang"])] = batch["times"]
-                counts += Segmentations(list(batch["word"]), table).expected_counts(now, times)
+                counts += Segmentations(list(batch["word"]), table, pieces.max_chars).expected_counts(now, times)
             piece, language = np.nonzero(counts)
             yield pd.DataFrame({"piece": piece, "language": language, "uses": counts[piece, language]})
 
@@ -160,6 +196,42 @@ def train_languages(docs: DataFrame, pieces: np.ndarray, max_rows: int = MAX_TRA
     return LanguageModel(languages, pieces, probabilities)
 
 
+def long_word_log_probability(word: str, model: LanguageModel, table: KeyTable) -> np.ndarray:
+    """Log probability of one word in every language, in time proportional to its length."""
+    letters = np.frombuffer((_WORD_START + word).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    pieces_to: list[list[tuple[int, int]]] = [[] for _ in range(len(letters) + 1)]
+    hashes = np.zeros(len(letters) + 1, np.uint64)
+    for length in range(1, min(model.pieces.max_chars, len(letters)) + 1):
+        hashes = hashes[:len(letters) - length + 1] * _BASE + letters[length - 1:]
+        found = table.find(hashes)
+        for start in np.flatnonzero(found >= 0).tolist():
+            pieces_to[start + length].append((length, found[start]))
+    kept, scale = [np.ones(len(model.languages))], np.zeros(len(model.languages))
+    for end, pieces in enumerate(pieces_to[1:], 1):
+        now = np.zeros(len(scale)) if pieces and pieces[0][0] == 1 else kept[-1] * _UNSEEN
+        for length, piece in pieces:
+            now = now + kept[-length] * model.probabilities[piece]
+        kept = [*kept[max(0, len(kept) + 1 - model.pieces.max_chars):], now]
+        if end % _SCALE_EVERY == 0:
+            scale += np.log(now)
+            kept = [before / now for before in kept]
+    return np.log(kept[-1]) + scale
+
+
+def word_log_probabilities(words: list[str], model: LanguageModel, table: KeyTable) -> np.ndarray:
+    """Log probability of every word in every language, for words of similar length together."""
+    lengths = np.array([len(w) for w in words], np.int64)
+    result = np.empty((len(words), len(model.languages)))
+    for i in np.flatnonzero(lengths > _LONG_WORD).tolist():
+        result[i] = long_word_log_probability(words[i], model, table)
+    order = np.argsort(lengths, kind="stable")[:int((lengths <= _LONG_WORD).sum())]
+    part = np.cumsum(lengths[order]) // _LETTERS_AT_ONCE
+    for own in np.split(order, np.flatnonzero(np.diff(part)) + 1):
+        if len(own):
+            result[own] = Segmentations([words[i] for i in own], table, model.pieces.max_chars).log_probabilities(model.probabilities)
+    return result
+
+
 def language_scores(texts: list[str], model: LanguageModel, table: KeyTable) -> tuple[np.ndarray, np.ndarray]:
     """Each text's language and its probability among the learnt ones."""
     words, sizes = [], []
@@ -169,7 +241,7 @@ def language_scores(texts: list[str], model: LanguageModel, table: KeyTable) ->
         sizes.append(len(own))
     codes, distinct = pd.factorize(np.array(words, dtype=object))
     letters = np.array([w.isalpha() or any(map(str.isalpha, w)) for w in distinct], bool)
-    logs = Segmentations(list(distinct), table).log_probabilities(model.probabilities)[codes]
+    logs = word_log_probabilities(list(distinct), model, table)[codes]
     sizes = np.array(sizes, np.int64)
     totals = np.stack([sums_by_text(logs[:, i], sizes) for i in range(len(model.languages))], axis=1)
     best = totals.argmax(axis=1)
@@ -186,7 +258,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     @F.pandas_udf("lang_pred string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = KeyTable(model.pieces, np.arange(len(model.pieces)))
+        table = model.pieces.table()
         for batch in batches:
             parts = [language_scores(run, model, table) for run in text_slices(batch, RUN_CHARS)] or [([], [])]
             yield pd.DataFrame({"lang_pred": np.concatenate([p[0] for p in parts]),

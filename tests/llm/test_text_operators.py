@@ -88,9 +88,25 @@ def test_word_probability_sums_all_segmentations():
             return 1.0
         return sum((pieces.get(word[:i], languages._UNSEEN if i == 1 else 0)) * brute(word[i:])
                    for i in range(1, len(word) + 1))
-    words = ["abc", "ab", "q", "cabcb"]
-    logs = languages.Segmentations(words, table).log_probabilities(chances)[:, 0]
-    assert np.allclose(np.exp(logs), [brute("▁" + w) for w in words])
+    words = ["abc", "ab", "q", "cabcb", "abcabcabcabca"]
+    logs = languages.Segmentations(words, table, 3).log_probabilities(chances)[:, 0]
+    assert np.allclose(logs, [np.log(brute("▁" + w)) for w in words])
+
+
+def test_long_pieces_and_long_words_count():
+    pieces = languages.pieces_of(["▁", "donaudampfschiff", "a", "b"])
+    chance = {"donaudampfschiff": (.5, .1), "a": (.1, .4), "b": (.1, .2), "▁": (.3, .3)}
+    order = {languages._hash(p): c for p, c in chance.items()}
+    model = languages.LanguageModel(["xx", "yy"], pieces, np.array([order[h] for h in pieces.hashes.tolist()]))
+    words = ["donaudampfschiff", "ab" * 1000, "a" * 5000]
+    logs = languages.word_log_probabilities(words, model, pieces.table())
+    assert np.allclose(logs[0], np.log([.3 * .5, .3 * .1]))
+    assert np.allclose(logs[1], np.log(.3) + 1000 * np.log([.1 * .1, .4 * .2]))
+    assert np.allclose(logs[2], np.log(.3) + 5000 * np.log([.1, .4]))
+    for word in ("q", "bdonaudampfschiffaq" * 9, "donaudampfschiff"):
+        single = languages.long_word_log_probability(word, model, pieces.table())
+        together = languages.Segmentations([word, "a"], pieces.table(), pieces.max_chars).log_probabilities(model.probabilities)
+        assert np.allclose(single, together[0])
 
 
 def test_licence_rules_suppress_what_lies_inside(spark):
