@@ -25,15 +25,16 @@ _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Phrases that are always reported.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
-_V = "( version| v)?"
+# What may stand between a name and its version: "GPL 3", "GPLv3", "GPL v3", "GPL version 3".
+_V = "( version | v ?|v| )"
 # Label and name of each licence, as regular expressions over lower-case words.
 LICENSES = {
     "mit": "(mit|expat) licen[cs]e",
     "mit-0": "mit no attribution",
     "x11": "x11 licen[cs]e",
     "isc": "isc licen[cs]e",
-    "apache-1.1": f"apache (software )?licen[cs]e{_V} 1 1",
-    "apache-2": f"apache (software )?licen[cs]e{_V} 2( 0)?",
+    "apache-1.1": f"apache (software )?licen[cs]e{_V}1 1",
+    "apache-2": f"(apache (software )?licen[cs]e{_V}2( 0)?|apache{_V}2( 0)? licen[cs]e)",
     "apache": "apache (software )?licen[cs]e",
     "bsd-2": "(2|two) clause (simplified )?bsd( licen[cs]e)?",
     "bsd-2-simplified": "simplified bsd licen[cs]e",
@@ -42,49 +43,49 @@ LICENSES = {
     "bsd-4": "(4|four) clause bsd( licen[cs]e)?",
     "bsd-0": "(zero|0) clause bsd( licen[cs]e)?",
     "bsd": "bsd( style)? licen[cs]e",
-    "gpl-1": f"(gnu )?(general public licen[cs]e|gpl){_V} 1( 0)?",
-    "gpl-2": f"(gnu )?(general public licen[cs]e|gpl){_V} 2( 0)?",
-    "gpl-3": f"(gnu )?(general public licen[cs]e|gpl){_V} 3( 0)?",
+    "gpl-1": f"(gnu )?(general public licen[cs]e|gpl){_V}1( 0)?",
+    "gpl-2": f"(gnu )?(general public licen[cs]e|gpl){_V}2( 0)?",
+    "gpl-3": f"(gnu )?(general public licen[cs]e|gpl){_V}3( 0)?",
     "gpl": "(gnu )?(general public licen[cs]e|gpl)",
-    "lgpl-2": f"(gnu )?(library general public licen[cs]e|lgpl){_V} 2( 0)?",
-    "lgpl-2.1": f"(gnu )?(lesser general public licen[cs]e|lgpl){_V} 2 1",
-    "lgpl-3": f"(gnu )?(lesser general public licen[cs]e|lgpl){_V} 3( 0)?",
+    "lgpl-2": f"(gnu )?(library general public licen[cs]e|lgpl){_V}2( 0)?",
+    "lgpl-2.1": f"(gnu )?(lesser general public licen[cs]e|lgpl){_V}2 1",
+    "lgpl-3": f"(gnu )?(lesser general public licen[cs]e|lgpl){_V}3( 0)?",
     "lgpl": "(gnu )?((lesser|library) general public licen[cs]e|lgpl)",
-    "agpl-3": f"(gnu )?(affero general public licen[cs]e|agpl){_V} 3( 0)?",
+    "agpl-3": f"(gnu )?(affero general public licen[cs]e|agpl){_V}3( 0)?",
     "agpl": "(gnu )?(affero general public licen[cs]e|agpl)",
-    "gfdl-1.2": f"(gnu )?free documentation licen[cs]e{_V} 1 2",
-    "gfdl-1.3": f"(gnu )?free documentation licen[cs]e{_V} 1 3",
+    "gfdl-1.2": f"(gnu )?free documentation licen[cs]e{_V}1 2",
+    "gfdl-1.3": f"(gnu )?free documentation licen[cs]e{_V}1 3",
     "gfdl": "(gnu )?free documentation licen[cs]e",
-    "mpl-1": f"mozilla public licen[cs]e{_V} 1( 0)?",
-    "mpl-1.1": f"mozilla public licen[cs]e{_V} 1 1",
-    "mpl-2": f"mozilla public licen[cs]e{_V} 2( 0)?",
+    "mpl-1": f"mozilla public licen[cs]e{_V}1( 0)?",
+    "mpl-1.1": f"mozilla public licen[cs]e{_V}1 1",
+    "mpl-2": f"mozilla public licen[cs]e{_V}2( 0)?",
     "mpl": "mozilla public licen[cs]e",
-    "epl-1": f"eclipse public licen[cs]e{_V} 1( 0)?",
-    "epl-2": f"eclipse public licen[cs]e{_V} 2( 0)?",
+    "epl-1": f"eclipse public licen[cs]e{_V}1( 0)?",
+    "epl-2": f"eclipse public licen[cs]e{_V}2( 0)?",
     "epl": "eclipse public licen[cs]e",
     "edl": "eclipse distribution licen[cs]e",
-    "eupl-1.1": f"european union public licen[cs]e{_V} 1 1",
-    "eupl-1.2": f"european union public licen[cs]e{_V} 1 2",
+    "eupl-1.1": f"european union public licen[cs]e{_V}1 1",
+    "eupl-1.2": f"european union public licen[cs]e{_V}1 2",
     "eupl": "european union public licen[cs]e",
-    "cddl-1": f"common development and distribution licen[cs]e{_V} 1( 0)?",
+    "cddl-1": f"common development and distribution licen[cs]e{_V}1( 0)?",
     "cddl": "common development and distribution licen[cs]e",
     "cpl": "common public licen[cs]e",
     "cpal": "common public attribution licen[cs]e",
-    "osl-3": f"open software licen[cs]e{_V} 3( 0)?",
+    "osl-3": f"open software licen[cs]e{_V}3( 0)?",
     "osl": "open software licen[cs]e",
-    "afl-3": f"academic free licen[cs]e{_V} 3( 0)?",
+    "afl-3": f"academic free licen[cs]e{_V}3( 0)?",
     "afl": "academic free licen[cs]e",
-    "artistic-1": f"artistic licen[cs]e{_V} 1( 0)?",
-    "artistic-2": f"artistic licen[cs]e{_V} 2( 0)?",
+    "artistic-1": f"artistic licen[cs]e{_V}1( 0)?",
+    "artistic-2": f"artistic licen[cs]e{_V}2( 0)?",
     "artistic": "artistic licen[cs]e",
-    "boost-1": f"boost software licen[cs]e{_V} 1( 0)?",
+    "boost-1": f"boost software licen[cs]e{_V}1( 0)?",
     "boost": "boost software licen[cs]e",
     "zlib": "zlib( libpng)? licen[cs]e",
     "libpng": "libpng licen[cs]e",
     "unlicense": "the unlicense",
     "wtfpl": "(do what the fuck you want to public licen[cs]e|wtfpl)",
     "cc0": "(cc0( 1 0)?( universal)?|creative commons zero) (licen[cs]e|public domain dedication)",
-    "cc-by": "(cc by|creative commons attribution)( licen[cs]e)?( [1-4] 0)?",
+    "cc-by": "(cc by( licen[cs]e| [1-4] 0)|creative commons attribution( licen[cs]e)?( [1-4] 0)?)",
     "cc-by-sa": "(cc by sa|creative commons attribution share ?alike)( licen[cs]e)?( [1-4] 0)?",
     "cc-by-nd": "(cc by nd|creative commons attribution no ?deriv(ative)?s)( licen[cs]e)?( [1-4] 0)?",
     "cc-by-nc": "(cc by nc|creative commons attribution non ?commercial)( licen[cs]e)?( [1-4] 0)?",
@@ -95,7 +96,7 @@ LICENSES = {
     "odc-by": "open data commons attribution licen[cs]e",
     "pddl": "public domain dedication and licen[cs]e",
     "ogl-uk": "open government licen[cs]e",
-    "ofl-1.1": f"(sil )?open font licen[cs]e{_V} 1 1",
+    "ofl-1.1": f"(sil )?open font licen[cs]e{_V}1 1",
     "ofl": "(sil )?open font licen[cs]e",
     "psf": "(python software foundation|psf) licen[cs]e",
     "python": "python licen[cs]e",
@@ -122,7 +123,7 @@ LICENSES = {
 _GRANTS = "(licen[cs]ed|released|distributed|available|published|covered|provided) (under|by)( the terms of)?( the)? "
 # Short identifiers that mean a licence wherever they stand.
 IDENTIFIERS = {
-    "mit-0": "mit 0", "apache-1.1": "apache 1 1", "apache-2": "apache 2 0", "bsd-0": "0bsd",
+    "apache-1.1": "apache 1 1", "apache-2": "apache 2 0", "bsd-0": "0bsd",
     "bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "bsd-4": "bsd 4 clause", "gfdl-1.2": "gfdl 1 2",
     "gfdl-1.3": "gfdl 1 3", "mpl-1": "mpl 1 0", "mpl-1.1": "mpl 1 1", "mpl-2": "mpl 2 0", "epl-1": "epl 1 0",
     "epl-2": "epl 2 0", "eupl-1.1": "eupl 1 1", "eupl-1.2": "eupl 1 2", "cddl-1": "cddl 1 0", "osl-3": "osl 3 0",
@@ -133,8 +134,8 @@ IDENTIFIERS = {
 }
 # Identifiers that are also other words: they count after a word of licensing, or as the whole text.
 AMBIGUOUS = {
-    "mit": "(mit|expat)", "isc": "isc", "x11": "x11", "zlib": "zlib", "libpng": "libpng", "ncsa": "ncsa", "bsd": "bsd",
-    "apache": "apache", "apache-2": "apache( version| v)? 2", "mpl": "mpl", "epl": "epl", "postgresql": "postgresql",
+    "mit": "(mit|expat)", "mit-0": "mit 0", "cc-by": "cc by( [1-4] 0)?", "isc": "isc", "x11": "x11", "zlib": "zlib", "libpng": "libpng", "ncsa": "ncsa", "bsd": "bsd",
+    "apache": "apache", "apache-2": f"apache{_V}2( 0)?", "mpl": "mpl", "epl": "epl", "postgresql": "postgresql",
     "openssl": "openssl",
 }
 # Sentences of the licences' own texts.
@@ -150,15 +151,20 @@ _SPDX = "spdx licen[cs]e identifier "
 _UNDER = "(licen[cs]ed|released|distributed|available|published|covered|provided) under( the terms of)?( the)? "
 
 
-def _rules(names: dict[str, str], *before: tuple[int, str]) -> list[tuple[str, int, str, str]]:
-    return [(label, rank, f" {start}{name}(?= |$)", name) for label, name in names.items() for rank, start in before]
+def _rules(names: dict[str, str], *before: tuple[int, str], always: str = "") -> list[tuple[str, int, str, str]]:
+    """Label, rank, pattern and what its keywords are taken from: the name, after the
+    word ``always`` if that stands in each of the texts before it."""
+    return [(label, rank, f" {start}{name}(?= |$)", f"{always}{name}") for label, name in names.items() for rank, start in before]
 
 
 _RULES = [*_rules(LICENSES, (GRANT, _GRANTS), (IDENTIFIER, _SPDX), (NAME, "")),
           *_rules(IDENTIFIERS, (GRANT, _GRANTS), (IDENTIFIER, _SPDX), (NAME, "")),
-          *_rules(AMBIGUOUS, (GRANT, _UNDER), (IDENTIFIER, _SPDX), (NAME, "licen[cs]e ")),
-          *[(label, NAME, f"^ {name}$", name) for label, name in AMBIGUOUS.items()],
+          *_rules(AMBIGUOUS, (GRANT, _UNDER), always="under( the)? "),
+          *_rules(AMBIGUOUS, (IDENTIFIER, _SPDX), (NAME, "licen[cs]e "), always="licen( the)? "),
           *_rules(SENTENCES, (GRANT, ""))]
+# Texts that are nothing but such a name.
+_WHOLE = [(label, NAME, f"^ {name}$", name) for label, name in AMBIGUOUS.items()]
+_MAX_WHOLE_CHARS = 24
 _PHRASES = [(label, GRANT, f" {phrase}(?= |$)", phrase) for phrase, label in PHRASES.items()]
 
 
@@ -172,7 +178,7 @@ def keywords(name: str) -> set[str]:
     return {max(re.findall("[a-z0-9 ]+", re.sub(r"\[[^]]*\]|.\?", "\n", f" {name} ")), key=len)}
 
 
-# Every find contains one of these, so that other texts need no further work.
+# Every find in a longer text contains one of these, so that others need no further work.
 _STEMS = sorted({"licen" if "licen" in k else k for *_, name in [*_RULES, *_PHRASES] for k in keywords(name)})
 
 
@@ -228,12 +234,13 @@ def with_licenses(docs: DataFrame) -> DataFrame:
         F.array(*map(F.lit, _STEMS)), lambda stem: F.contains(whole, stem)))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), _SEPARATORS, " ")))
-    both = lambda w: F.struct(_ruled(w, _PHRASES).alias("phrases"), _unsuppressed(_ruled(w, _RULES)).alias("licenses"))
+    both = lambda w, rules: F.struct(_ruled(w, _PHRASES).alias("phrases"), _unsuppressed(_ruled(w, rules)).alias("licenses"))
     count = F.size(F.filter(F.split(text, _SEPARATORS), lambda w: w != ""))
     nothing = F.array().cast("array<struct<start:int,end:int,rank:int,label:string>>")
     return docs.withColumns({
         "n_words": count.cast("long"),
-        "_found": bind(words, lambda w: F.when(possible(w), both(w))),
+        "_found": bind(words, lambda w: F.when(F.length(w) <= _MAX_WHOLE_CHARS, both(w, _RULES + _WHOLE))
+                       .when(possible(w), both(w, _RULES))),
     }).withColumns({name: F.coalesce(f"_found.{name}", nothing) for name in ("phrases", "licenses")}).drop("_found")
 
 
