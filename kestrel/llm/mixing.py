@@ -65,8 +65,10 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
     lowest weight for its size is taken once, the others up to ``max_repeats``
     times, to within half a block of their budget.  Tokens are counted as four
     bytes of text each, at least one a document.  Null sources are one source.
+    Columns that are already called ``mix_epoch`` or ``mix_block`` are replaced.
     """
-    spark, columns = docs.sparkSession, docs.columns
+    spark = docs.sparkSession
+    columns = [c for c in docs.columns if c not in ("mix_epoch", "mix_block")]
     tokens = F.greatest(F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / BYTES_PER_TOKEN), F.lit(1)).cast("long")
     source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")
@@ -90,11 +92,11 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS, entrop
     every = F.transform(F.sequence(F.lit(0), F.lit(blocks - 1)), lambda b: F.coalesce(F.col("copies")[b], F.lit(0)))
     plan = write_table(plan.select(F.col("mix_source").alias("planned_source"), every.alias("planned_copies")),
                        work_path(spark, "plan"))
-    planned = docs.withColumns({"mix_source": source, "mix_block": block}).join(
-        plan, F.col("mix_source") == F.col("planned_source"))
-    used = F.sequence(F.lit(1), F.get("planned_copies", F.col("mix_block")))
+    plan = plan.withColumnsRenamed({"planned_source": "_planned_source", "planned_copies": "_copies"})
+    planned = docs.withColumns({"_source": source, "_block": block}).join(plan, F.col("_source") == F.col("_planned_source"))
+    used = F.sequence(F.lit(1), F.get("_copies", F.col("_block")))
     return planned.withColumn("mix_epoch", F.explode(used)).select(
-        *columns, "mix_epoch", F.xxhash64("mix_block", F.col("mix_epoch").cast("long")).alias("mix_block"))
+        *columns, "mix_epoch", F.xxhash64("_block", F.col("mix_epoch").cast("long")).alias("mix_block"))
 
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:

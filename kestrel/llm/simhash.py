@@ -53,13 +53,13 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with the SimHash of the whole text as long ``fingerprint``."""
+def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, column: str = "fingerprint") -> DataFrame:
+    """``docs`` with the SimHash of the whole text as long ``column``."""
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.withColumn("fingerprint", fingerprint("text"))
+    return docs.withColumn(column, fingerprint("text"))
 
 
 def _link(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -219,15 +219,15 @@ def drop_near_duplicates(docs: DataFrame, max_distance: int = MAX_DISTANCE,
     the smallest ``doc_id``, and one row of it where the row is repeated."""
     columns = docs.columns
     stored = write_table(
-        with_fingerprint(docs, shingle_words).withColumnRenamed("fingerprint", "own_fingerprint"),
+        with_fingerprint(docs, shingle_words, "_own_fingerprint"),
         work_path(docs.sparkSession, "documents"))
-    prints = stored.select("doc_id", F.col("own_fingerprint").alias("fingerprint"))
+    prints = stored.select("doc_id", F.col("_own_fingerprint").alias("fingerprint"))
     groups = write_table(fingerprint_groups(prints, max_distance),
                          work_path(docs.sparkSession, "groups"))
-    in_group = stored["own_fingerprint"] == groups["fingerprint"]
+    in_group = stored["_own_fingerprint"] == groups["fingerprint"]
     alone = stored.join(groups, in_group, "left_anti")
-    first = (stored.join(groups, in_group & stored["doc_id"].eqNullSafe(groups["component_id"]))
-             .dropDuplicates(["root"]))
+    first = (stored.join(groups.withColumnRenamed("root", "_root"),
+                         in_group & stored["doc_id"].eqNullSafe(groups["component_id"])).dropDuplicates(["_root"]))
     return alone.select(columns).union(first.select([stored[c] for c in columns]))
 
 

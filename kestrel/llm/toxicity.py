@@ -153,8 +153,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score",
 def drop_toxic(docs: DataFrame, labels: DataFrame, toxic_from: float = TOXIC_FROM) -> DataFrame:
     """``docs`` without the documents that a model learnt from ``labels`` calls toxic."""
     columns = docs.columns
-    scored = score_toxicity(docs, train_toxicity(docs, labels), "toxic_score")
-    return scored.where(F.col("toxic_score") < toxic_from).select(columns)
+    scored = score_toxicity(docs, train_toxicity(docs, labels), "_toxic_score")
+    return scored.where(F.col("_toxic_score") < toxic_from).select(columns)
 
 
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
