@@ -1,0 +1,47 @@
+"""The daily run over files that arrive in two portions."""
+
+import os
+from collections import Counter
+
+from kestrel.plans import daily
+from kestrel.session import work_path
+from kestrel.sources.staged import LOGIN_FIELDS, TRANSACTION_FIELDS, csv_field
+from kestrel.sources.tables import read_table
+
+TABLES = ["curated_transactions", "transaction_flags", "curated_logins", "login_flags", "known_devices"]
+
+
+def _write(folder, rows, fields):
+    target = folder.removeprefix("file:")
+    os.makedirs(target, exist_ok=True)
+    for name in {r["batch_id"] for r in rows}:
+        with open(os.path.join(target, name), "w", encoding="utf-8", newline="") as out:
+            out.writelines(",".join(csv_field(r[f]) for f in fields) + "\n" for r in rows if r["batch_id"] == name)
+
+
+def _tables(spark, warehouse):
+    """Every table's rows without their time of loading and group of files."""
+    found = {}
+    for name in TABLES:
+        table = spark.read.parquet(f"{warehouse}/{name}").drop("load_time", "mb", "place")
+        found[name] = Counter(map(tuple, table.select(sorted(table.columns)).collect()))
+    return found
+
+
+def test_two_daily_runs_equal_one(spark, odd):
+    pick = lambda table: [r for r in read_table(spark, odd, table).collect()]
+    transactions, logins = pick("txn_raw"), pick("login_raw")
+    names = lambda rows: sorted({r["batch_id"] for r in rows})[:4]
+    inputs = [read_table(spark, odd, t) for t in ("country_list", "geo_coords", "account_history", "account_changes")]
+
+    def run(portions):
+        landings, warehouse = (work_path(spark, "txn"), work_path(spark, "logins")), work_path(spark, "warehouse")
+        for portion in portions:
+            for landing, rows, fields in zip(landings, (transactions, logins), (TRANSACTION_FIELDS, LOGIN_FIELDS)):
+                _write(landing, [r for r in rows if r["batch_id"] in names(rows)[portion]], fields)
+            log = daily.daily_fraud_run(spark, *landings, *inputs, warehouse).collect()
+        assert Counter(r["batch_id"] for r in log) == Counter([*names(transactions), *names(logins)])
+        return _tables(spark, warehouse)
+
+    # The last run finds no new file.
+    assert run([slice(0, 2), slice(2, 4), slice(0, 0)]) == run([slice(0, 4)])
