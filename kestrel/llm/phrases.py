@@ -43,7 +43,8 @@ def parse_chunks(text: str, overlap: int) -> Iterator[tuple[int, bytes]]:
     for piece in text.encode("utf-8", "replace").lower().translate(_BREAKS).split(b"\n"):
         words = piece.split()
         start = 0
-        for end, word in enumerate(words[:-1], 1):
+        # Pieces that are short anyway stay whole.
+        for end, word in enumerate(words[:-1] if len(words) > CHUNK_WORDS else [], 1):
             if zlib.crc32(word) % CHUNK_WORDS == 0:
                 yield end - start, b" ".join(words[start:end + overlap])
                 start = end
@@ -89,11 +90,13 @@ def count_in_chunks(lang: str, rows: pd.DataFrame, n: int, frequent: HashFilter
     at = np.flatnonzero(starts)
     keys = codes[at]
     for i in range(1, n):
-        keys = pd.factorize(keys)[0] * len(distinct) + codes[at + i]
-    order = np.argsort(keys, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0)) if len(at) else order
-    times = np.add.reduceat(rows["times"].to_numpy()[chunk[at[order]]], first) if len(at) else order
-    at = at[order[first]]
+        keys = (pd.factorize(keys)[0] if i > 1 else keys) * len(distinct) + codes[at + i]
+    # Equal phrases get the number of their first place.
+    numbers, found = pd.factorize(keys)
+    times = np.bincount(numbers, rows["times"].to_numpy()[chunk[at]], len(found)).astype(np.int64)
+    first = np.empty(len(found), np.int64)
+    first[numbers[::-1]] = at[::-1]
+    at = first
     return pd.DataFrame({"lang": lang, "phrase": [" ".join(words[i:i + n]) for i in at.tolist()], "times": times})
 
 
@@ -120,7 +123,7 @@ def frequent_phrases(chunks: DataFrame, max_words: int = MAX_WORDS, min_count: i
                 for batch in batches:
                     kept.append(batch)
                     size += int(batch["chunk"].str.len().sum())
-                    if size > _RUN_CHARS:
+                    if size > 2 * _RUN_CHARS:
                         yield pd.concat(kept)
                         kept, size = [], 0
                 if kept:

@@ -25,7 +25,6 @@ import struct
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -43,10 +42,10 @@ VOCABULARY = "byte_bpe_50k.json"
 BLOCK_IDS = 1024
 PACKED_SHARE = 0.97
 END_ID = 0
-# Words whose ids a Python worker remembers, and bytes of text in a file.
-KNOWN_WORDS = 500_000
+# Words whose ids a task remembers, and bytes of text in a file.
+KNOWN_WORDS = 300_000
 MAX_FILE_TEXT = 256 << 20
-_RUN_CHARS = 3_000_000
+_RUN_CHARS = 4_000_000
 _BYTE_LETTERS = dict(enumerate(byte_letters()))
 _HEAD, _TAIL, _MAGIC = "<3I", ">2qI4s", b"TOKB"
 _TAIL_SIZE = struct.calcsize(_TAIL)
@@ -86,12 +85,6 @@ class WordEncoder:
         return found
 
 
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary: str) -> WordEncoder:
-    """The encoder of a Python worker, which keeps it from task to task."""
-    return WordEncoder(Tokenizer.from_file(vocabulary))
-
-
 def encode_texts(texts: list[str], encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and each text's number of ids."""
     codes, distinct, sizes = distinct_words(texts, list(encoder.specials))
@@ -176,7 +169,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     and empty texts have it alone.  Documents without an id come first.
     """
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(vocabulary)
+        encoder = WordEncoder(Tokenizer.from_file(vocabulary))
         starts, end, total = [], 0, 0
         for batch in batches:
             at = 0
