@@ -272,7 +272,8 @@ def run_store_dashboard_measures(spark: SparkSession, root: str) -> DataFrame:
     out = work_path(spark, "dashboard")
     flat = _flat(spark, root)
     build_star_schema(flat, f"{out}/star")
-    return dashboard_measures(measured_lines(flat), f"{out}/measures")
+    # The texts are parsed once; all measures read the stored values.
+    return dashboard_measures(write_table(measured_lines(flat), f"{out}/lines"), f"{out}/measures")
 
 
 # ------------------------------------------------ reference SQL of each measure
