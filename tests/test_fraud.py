@@ -250,3 +250,12 @@ def test_stopped_history_run_applies_no_capture_twice(spark, odd, monkeypatch, s
         h.apply_captures(start, changes, folder)
     monkeypatch.undo()
     assert_same_rows(spark_rows(h.apply_captures(start, changes, folder)), whole)
+
+
+def test_copies_are_numbered_without_a_join(spark):
+    from kestrel.operators.copies import COUNT, FIRST, count_copies
+    rows = [("a", "2", "f"), ("a", "1", "f"), ("a", "1", "f"), ("b", None, "f"), ("b", "0", "f")]
+    counted = count_copies(spark.createDataFrame(rows, "id string, value string, file string"), ["file", "id"], ["value"])
+    assert {tuple(r) for r in counted.select("id", "value", COUNT, FIRST).collect()} == {
+        ("a", "1", 2, True), ("a", "2", 1, False), ("b", None, 1, True), ("b", "0", 1, False)}
+    assert "Join" not in counted._jdf.queryExecution().optimizedPlan().toString()
