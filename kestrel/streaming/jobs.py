@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kestrel.functions.dates import epoch_minute, parse_us_minute
-from kestrel.operators.copies import FIRST, count_copies
+from kestrel.operators.copies import per_key
 from kestrel.operators.merge import rows_to_insert
 from kestrel.plans import fraud
 from kestrel.plans.history import HISTORY_COLUMNS, apply_captures
@@ -166,22 +166,27 @@ def stream_impossible_travel(spark: SparkSession, landing: str, schema: StructTy
 
 def stream_unknown_device(spark: SparkSession, landing: str, schema: StructType,
                           known: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """First arrival of each event checked against a static known-device table."""
+    """First arrival of each event checked against a static known-device table.
+
+    Files that wait are taken in together.  The ids of earlier events and the known
+    devices grow with the customers, so they are joined by sorting, never broadcast."""
     seen_path, flags_path = f"{out}/seen", f"{out}/flags"
     seen_schema = spark.createDataFrame([], "event_id string").schema
     raw_schema = spark.createDataFrame([], schema).select(*fraud.RAW_LOGIN_COLUMNS).schema
 
     def handle(batch: DataFrame, mb_id: int) -> None:
-        counted = count_copies(batch.select(*fraud.RAW_LOGIN_COLUMNS), ["event_id"], fraud.LOGIN_ORDER)
-        first = counted.filter(F.col(FIRST)).select(*fraud.RAW_LOGIN_COLUMNS)
-        earlier = read_before(spark, seen_path, seen_schema, mb_id)
+        arrival = per_key("event_id").orderBy(*[F.col(c).asc_nulls_first()
+                                                for c in ("load_time", "batch_id", *fraud.LOGIN_ORDER)])
+        first = (batch.select(*fraud.RAW_LOGIN_COLUMNS, F.row_number().over(arrival).alias("_place"))
+                 .filter("_place = 1").drop("_place"))
+        earlier = read_before(spark, seen_path, seen_schema, mb_id).hint("merge")
         new = rows_to_insert(first, earlier, ["event_id"])
         stored = write_microbatch(new, f"{out}/arrived", mb_id)
         write_microbatch(stored.select("event_id"), seen_path, mb_id)
-        flags = fraud.unknown_device_logins(stored.drop("mb") if "mb" in stored.columns else stored, known)
-        write_microbatch(flags, flags_path, mb_id)
+        success = stored.filter("login_status = 'SUCCESS' and customer_id is not null")
+        write_microbatch(fraud.from_unknown_devices(success, known.hint("merge")), flags_path, mb_id)
 
-    run_stream(file_stream(spark, landing, schema), handle, checkpoint)
+    run_stream(file_stream(spark, landing, schema, None), handle, checkpoint)
     empty = (spark.createDataFrame([], raw_schema).withColumn("device_flag", F.lit(""))
              .withColumn("severity", F.lit("")).select(*fraud.LOGIN_FLAG_COLUMNS))
     return read_all(spark, flags_path, empty.schema).select(*fraud.LOGIN_FLAG_COLUMNS)

@@ -95,3 +95,19 @@ def test_reports_in_portions_equal_full_reports(spark, odd):
             assert_same_rows(spark_rows(by_customer), spark_rows(sales.customer_report(lines.where(portion < 2), customers)))
     assert_same_rows(spark_rows(by_customer), spark_rows(sales.customer_report(lines, customers)))
     assert_same_rows(spark_rows(by_product), spark_rows(sales.product_report(lines, products)))
+
+
+def test_waiting_files_are_checked_for_unknown_devices_together(spark, logins):
+    table = spark.createDataFrame(logins, RAW)
+    landing, out = work_path(spark, "landing"), work_path(spark, "devices")
+    for name in sorted({r[-1] for r in logins}):
+        table.filter(F.col("batch_id") == name).coalesce(1).write.mode("append").parquet(landing)
+    known = spark.createDataFrame([("1", "other")], fraud.KNOWN_DEVICE_SCHEMA)
+    found = jobs.stream_unknown_device(spark, landing, table.schema, known, out, work_path(spark, "checkpoint"))
+    order = lambda r: (r[7], r[8], *[(v is not None, v or "") for v in r[1:7]])
+    first = {}
+    for row in sorted(logins, key=lambda r: (r[7], r[8])):
+        first[row[0]] = min(first.get(row[0], row), row, key=order)
+    expected = {i for i, r in first.items() if r[6] == "SUCCESS" and r[1] is not None}
+    assert {r["event_id"] for r in found.collect()} == expected
+    assert spark.read.parquet(f"{out}/arrived").select("mb").distinct().count() == 1
