@@ -46,6 +46,19 @@ def test_token_files_give_back_every_id_in_order(spark):
     assert ids == [[*library.encode(t or "", add_special_tokens=False).ids, 0] for _, t in expected]
 
 
+def test_encoders_of_one_process_leave_no_memory_behind():
+    words = [f" {number:x}" for number in range(100_000, 140_000)]
+
+    def used_after_another():
+        token_files.WordEncoder(Tokenizer.from_file(VOCABULARY)).encode(words)
+        with open("/proc/self/statm") as memory:
+            return int(memory.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 2**20
+
+    *_, settled = (used_after_another() for _ in range(4))
+    *_, later = (used_after_another() for _ in range(8))
+    assert later - settled < 12
+
+
 def test_blocks_with_outliers_come_back():
     rng = np.random.default_rng(1)
     ids = np.concatenate([rng.integers(5, 90, 3000), [4_000_000_000, 0], np.full(1500, 7)]).astype(np.uint32)
