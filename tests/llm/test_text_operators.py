@@ -201,6 +201,13 @@ def test_sources_are_repeated_up_to_the_limit(spark):
     assert abs(-(weights * np.log(weights)).sum() / np.log(3) - 0.9) < 1e-4
 
 
+def test_feature_sets_are_those_of_single_texts_in_four_bytes():
+    texts = ["one two one two", "", "three four five"]
+    found = toxicity.feature_sets(texts)
+    assert [f.tolist() for f in found] == [sorted(set(toxicity.hashed_features([t])[0].tolist())) for t in texts]
+    assert all(f.itemsize == 4 for f in found)
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(6)
     # Made-up texts: "vile" and "scum" stand for insults.
