@@ -16,12 +16,14 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.batches import text_slices
 from kestrel.llm.lookup import KeyTable
-from kestrel.llm.words import RUN_CHARS, byte_letters, distinct_words, sums_by_text
+from kestrel.llm.words import RUN_CHARS, byte_letters, divide_texts, sums_by_text
 from kestrel.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -82,11 +84,10 @@ def symbols_left(words: list[bytes], rules: MergeRules) -> np.ndarray:
 
 def count_tokens(texts: list[str], rules: MergeRules) -> np.ndarray:
     """Tokens of each text; a special string inside a text is one token."""
-    codes, distinct, sizes = distinct_words(texts, rules.specials)
-    counts = symbols_left([w.encode("utf-8", "replace") for w in distinct], rules)
-    if rules.specials:
-        counts[np.isin(np.array(distinct, dtype=object), rules.specials)] = 1
-    return sums_by_text(counts[codes], sizes)
+    found = divide_texts(pa.array(texts, pa.large_string()), rules.specials)
+    counts = symbols_left(found.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist(), rules)
+    counts[pc.is_in(found.distinct, pa.array(rules.specials, pa.large_string())).to_numpy(zero_copy_only=False)] = 1
+    return sums_by_text(sums_by_text(counts[found.words], found.per_piece)[found.pieces], found.per_text)
 
 
 def with_token_count(docs: DataFrame, vocabulary: str, column: str = "n_tokens") -> DataFrame:

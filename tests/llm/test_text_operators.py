@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -46,6 +47,21 @@ def test_token_files_give_back_every_id_in_order(spark):
     assert ids == [[*library.encode(t or "", add_special_tokens=False).ids, 0] for _, t in expected]
 
 
+def test_words_are_divided_and_encoded_as_by_the_library():
+    library = Tokenizer.from_file(VOCABULARY)
+    parts = ["a", "é", "'s", " ", "  ", "\n", "\x85", "\xa0", "\u2003", "\u3000", "\x1c", "\0", "1", "<|endoftext|>", "<|", "!", "漢"]
+    rng = random.Random(2)
+    texts = [None, "", "a b\0c b b\0", *("".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(2000))]
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    encoder = token_files.WordEncoder(library, max_words=50)
+    for run in (texts[:900], texts[900:900], texts[900:]):
+        found = [ids[end - size:end].tolist() for ids, sizes in token_files.encode_texts(pa.array(run, pa.string()), encoder)
+                 for size, end in zip(sizes, np.cumsum(sizes))]
+        assert found == [expected.pop(0) for _ in run]
+    counts = token_counts.count_tokens([t or "" for t in texts], token_counts.load_rules(VOCABULARY))
+    assert counts.tolist() == [len(library.encode(t or "", add_special_tokens=False).ids) for t in texts]
+
+
 def test_encoders_of_one_process_leave_no_memory_behind():
     words = [f" {number:x}" for number in range(100_000, 140_000)]
 
